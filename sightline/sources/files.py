@@ -70,3 +70,22 @@ class DataDir:
 
     def events(self) -> DataFrame:
         return read_parquet(self.spark, self.path("events"), S.EVENTS)
+
+
+def read_stream(spark: SparkSession, path: str, table_schema: StructType, fmt: str = "parquet",
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file table read as a stream with its declared schema.
+
+    ``path`` is a folder that new files land in, or a single file; a single
+    file is watched through a one-name glob over its folder, since the file
+    stream source lists folders.
+    """
+    import os
+
+    reader = spark.readStream.schema(table_schema).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if os.path.isfile(path):
+        folder, name = os.path.split(path.rstrip("/"))
+        return reader.option("basePath", folder).load(f"{folder}/{{{name}}}")
+    return reader.load(path)

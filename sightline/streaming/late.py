@@ -1,0 +1,63 @@
+"""Which detections a streaming run drops as late.
+
+A stream sees rows in arrival order, in micro-batches.  The watermark used
+for a batch is the largest timestamp of all earlier batches minus the
+allowed lateness; a row is dropped when its period already ended at or
+before that watermark, because the period was emitted without it.
+
+This replays that rule over a stored table whose file order is arrival
+order, with micro-batches of ``batch_rows`` consecutive rows of a file
+(files in modification-time order).  It runs distributed: one aggregate per
+batch, a running maximum over the (small) per-batch table, and a join back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from sightline import schema as S
+from sightline.functions.timecols import period_start
+
+DEFAULT_BATCH_ROWS = 10_000
+# Micro-batches per block of the two-level running maximum.
+BLOCK_BATCHES = 10_000
+
+
+def late_detections(rows_with_metadata: DataFrame, period_minutes: int = 60, lateness_minutes: int = 60,
+                    batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+    """Detections dropped as late, with arrival position and the watermark they met.
+
+    ``rows_with_metadata`` is a file-source DataFrame (its hidden _metadata
+    column supplies file and row position).  Output: the five detection
+    columns, period_start, file_name, row_index and watermark.
+    """
+    tagged = rows_with_metadata.select(
+        *S.DETECTION_COLUMNS,
+        F.col("_metadata.file_modification_time").alias("__mtime"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.row_index").alias("row_index"),
+    ).withColumn("__batch", F.floor(F.col("row_index") / F.lit(int(batch_rows))))
+    batch_key = ["__mtime", "file_name", "__batch"]
+
+    per_batch = (tagged.groupBy(*batch_key).agg(F.max(S.TS).alias("__batch_max"))
+                 .withColumn("__block", F.floor(F.col("__batch") / F.lit(BLOCK_BATCHES))))
+    block_key = ["__mtime", "file_name", "__block"]
+    # Running maximum over strictly earlier batches, in two levels so that no
+    # ordered window sees more than one row per block of batches: within a
+    # block (partitioned by block), then across blocks (one row per block).
+    within = Window.partitionBy(*block_key).orderBy("__batch").rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.orderBy(*block_key).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (per_batch.groupBy(*block_key).agg(F.max("__batch_max").alias("__block_max"))
+              .select(*block_key, F.max("__block_max").over(across).alias("__before_block")))
+    marks = (per_batch.select(*batch_key, "__block", F.max("__batch_max").over(within).alias("__in_block"))
+             .join(blocks, block_key)
+             .select(*batch_key,
+                     (F.greatest("__in_block", "__before_block")
+                      - F.expr(f"INTERVAL {int(lateness_minutes)} MINUTES")).alias("watermark")))
+    start = period_start(S.TS, period_minutes)
+    end = start + F.expr(f"INTERVAL {int(period_minutes)} MINUTES")
+    joined = tagged.where(F.col(S.TS).isNotNull()).join(marks, batch_key)
+    return (joined.where(F.col("watermark").isNotNull() & (end <= F.col("watermark")))
+            .select(*S.DETECTION_COLUMNS, start.alias(S.PERIOD_START), "file_name", "row_index",
+                    "watermark"))
