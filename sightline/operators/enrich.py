@@ -94,7 +94,8 @@ def attach_metrics(rows: DataFrame, keys: list[str] | None = None,
     hot_b = F.broadcast(hot)
 
     salt = "__salt"
-    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
+    hashed = [c for c in S.DETECTION_COLUMNS if c in rows.columns] or rows.columns
+    row_hash = F.xxhash64(*[F.col(c) for c in hashed])
     left = (rows.join(hot_b, _null_safe_on(rows, hot, keys, "__h_"), "left")
             .withColumn(salt, F.when(F.col(pieces).isNull(), F.lit(0))
                         .otherwise(F.pmod(row_hash, F.col(pieces)).cast("int")))
@@ -139,14 +140,14 @@ def enrich(rows: DataFrame, group_keys: list[str] | None = None,
            method: str = "join") -> DataFrame:
     """Detections with rssi widened, metrics per transmitter (within group_keys) and digit_2.
 
-    Output columns: the five detection columns, time_window, max_rssi,
-    nb_counts, digit_2, then any group_keys (such as a period or run id).
+    Output columns: the source columns in their order (rssi as bigint; any
+    extra column is carried unchanged), then time_window, max_rssi,
+    nb_counts, digit_2, then the group_keys (such as a period or run id).
     """
     group_keys = list(group_keys or [])
-    base = rows.select(
-        S.TRANSMITTER, S.DECODINGS, S.RECEIVER, F.col(S.RSSI).cast("bigint").alias(S.RSSI), S.TS,
-        *group_keys,
-    )
+    source = [c for c in rows.columns if c not in group_keys]
+    base = rows.select(*[F.col(c).cast("bigint").alias(c) if c == S.RSSI else F.col(c) for c in source],
+                       *group_keys)
     keys = group_keys + [S.TRANSMITTER]
     if method == "window":
         with_metrics = attach_metrics_window(base, keys)
@@ -154,4 +155,4 @@ def enrich(rows: DataFrame, group_keys: list[str] | None = None,
         with_metrics = attach_metrics(base, keys, split_rows, hot_share)
     # digit_2 is added after the metrics so that a rule on it can move below the shuffle.
     out = with_metrics.withColumn(S.DIGIT_2, address_digit(S.TRANSMITTER))
-    return out.select(*S.ENRICHED_COLUMNS, *group_keys)
+    return out.select(*source, *S.METRIC_COLUMNS, S.DIGIT_2, *group_keys)
