@@ -21,6 +21,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The target keeps one folder per run; listing up to this many folders on
+    # the driver is quicker than a distributed listing job, beyond it Spark
+    # lists in parallel.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 

@@ -42,16 +42,24 @@ class TargetTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: T.StructType | None = None
 
     def schema(self) -> T.StructType | None:
         """Column names and types of the stored rows, or None if the table is missing."""
+        if self._known is not None:
+            return self._known
         found = _existing_schema(self.spark, self.path)
         if found is None:
             return None
         # The run id is a folder name, so its inferred type says nothing; the
         # writer always stores it as bigint.
         data = [f for f in found.fields if f.name != S.RUN_ID]
-        return T.StructType(data + [T.StructField(S.RUN_ID, T.LongType())])
+        self._known = T.StructType(data + [T.StructField(S.RUN_ID, T.LongType())])
+        return self._known
+
+    def _wrote(self, rows: DataFrame) -> None:
+        if self._known is None:
+            self._known = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema.fields])
 
     def exists(self) -> bool:
         return self.schema() is not None
@@ -71,7 +79,11 @@ class TargetTable:
         stored = self.schema()
         if stored is None:
             return self.spark.createDataFrame([], S.TARGET)
-        return self.spark.read.schema(stored).parquet(self.path)
+        try:
+            return self.spark.read.schema(stored).parquet(self.path)
+        except AnalysisException:
+            # Only empty writes so far: the folder was never created.
+            return self.spark.createDataFrame([], stored)
 
     def read_runs(self, run_ids: list[int]) -> DataFrame:
         """Rows of the given runs; the run filter prunes partitions."""
@@ -81,6 +93,7 @@ class TargetTable:
         """Append rows, creating the table if missing; refuse rows of another shape."""
         self.check_compatible(rows)
         rows.write.mode("append").partitionBy(S.RUN_ID).parquet(self.path)
+        self._wrote(rows)
 
     def replace_run(self, rows: DataFrame, run_id: int) -> None:
         """Replace one run's rows with these (which may be none); other runs stay untouched."""
@@ -90,12 +103,20 @@ class TargetTable:
             return
         part = rows.where(F.col(S.RUN_ID) == F.lit(int(run_id))).drop(S.RUN_ID)
         part.write.mode("overwrite").parquet(f"{self.path}/{S.RUN_ID}={int(run_id)}")
+        self._wrote(rows)
 
     def replace_runs(self, rows: DataFrame) -> None:
-        """Replace the partitions of the run ids present in rows (dynamic overwrite)."""
+        """Replace the partitions of the run ids present in rows (dynamic overwrite).
+
+        Rows are range-partitioned by (run id, time) first, so each task
+        writes into one or two run folders: the file count stays near the
+        task count plus the run count instead of their product.
+        """
         self.check_compatible(rows)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.repartitionByRange(S.RUN_ID, S.TS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(S.RUN_ID).parquet(self.path))
+        self._wrote(rows)
 
 
 class AuditTable:
