@@ -71,5 +71,6 @@ def test_flagship_plan_pushes_filters_and_stays_in_the_jvm(spark, sf001):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in text
     # The private-address rule is applied on the detection side, before its shuffle.
-    first_filter = text[text.index("(2) Filter"):text.index("(3)")]
+    start = text.index("(2) Filter")
+    first_filter = text[start:text.index("(3) ", start)]
     assert "substring(transmitterid" in first_filter and "IN (2,6,a,e)" in first_filter
