@@ -163,3 +163,25 @@ def duplicate_runs(target: DataFrame) -> DataFrame:
                .groupBy(mine[S.RUN_ID].alias("run_id")).agg(F.count(F.lit(1)).alias("__matched")))
     return (cand.join(matched, "run_id").where(F.col("__matched") == F.col("__distinct"))
             .select("run_id", "duplicate_of", F.col("rows").cast("bigint").alias("rows")))
+
+
+# rssi value receivers report when the signal strength is not available.
+RSSI_NOT_AVAILABLE = 127
+
+
+def receiver_daily_health(rows: DataFrame) -> DataFrame:
+    """Per receiver and day: detections, distinct transmitters, missing and unavailable rssi.
+
+    A receiver that starts sending null rssi makes every run over its hours
+    fail; one reporting 127 ("not available") skews peak-signal rules.
+    """
+    return (rows.where(F.col(S.TS).isNotNull())
+            .groupBy(F.to_date(S.TS).alias("day"), S.RECEIVER)
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_distinct(S.TRANSMITTER).alias("transmitters"),
+                 F.count_if(F.col(S.RSSI).isNull()).alias("null_rssi_rows"),
+                 F.count_if(F.col(S.RSSI) == RSSI_NOT_AVAILABLE).alias("unavailable_rssi_rows"),
+                 F.max(F.when(F.col(S.RSSI) != RSSI_NOT_AVAILABLE, F.col(S.RSSI))).cast("bigint")
+                 .alias("max_rssi"),
+                 F.min(S.TS).alias("first_ts"),
+                 F.max(S.TS).alias("last_ts")))

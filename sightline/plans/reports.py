@@ -7,7 +7,7 @@ these jobs writes anything; each returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline import schema as S
@@ -43,6 +43,7 @@ from sightline.operators.window import (
     trailing_window,
 )
 from sightline.plans import periods
+from sightline.plans.ingest import REASON, validate_export
 from sightline.sources.files import DataDir
 
 
@@ -280,9 +281,26 @@ def normalize_rssi(spark: SparkSession, data_dir: str) -> DataFrame:
                         integer_text_malformed("rssi_text", "bigint").alias("malformed"))
 
 
+def export_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows that typing would set aside: per reason, rows and share of all export rows.
+
+    The share is taken over the grouped table (one row per reason), so its
+    whole-table window sees a handful of rows.
+    """
+    validated = validate_export(DataDir(spark, data_dir).detection_export())
+    counted = validated.groupBy(REASON).agg(F.count(F.lit(1)).alias("rows"))
+    share = (F.col("rows") / F.sum("rows").over(Window.partitionBy())).cast("double")
+    return counted.withColumn("share", share).where(F.col(REASON).isNotNull())
+
+
 # ------------------------------------------------------------------ profiles
 
 
+def receiver_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receiver and day: detections, transmitters, missing and unavailable rssi."""
+    return profile.receiver_daily_health(DataDir(spark, data_dir).detections())
+
+
 def source_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest detection, all rows and rows without a time."""
     return profile.source_time_bounds(DataDir(spark, data_dir).detections())
