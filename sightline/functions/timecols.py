@@ -7,6 +7,8 @@ change in the session's zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,10 +23,24 @@ def seconds_between(lo: Column | str, hi: Column | str) -> Column:
 
 
 def ntz_literal(value) -> Column:
-    """A zoneless timestamp literal from text or a datetime."""
-    if isinstance(value, str):
-        return F.lit(value).cast("timestamp_ntz")
-    return F.lit(value).cast("timestamp_ntz")
+    """A zoneless timestamp literal from ISO text or a naive datetime.
+
+    Datetimes go through ISO text: a datetime literal would be converted
+    through the Python process's local zone, text is read as written.
+    """
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def zoneless_instant(ts: Column | str) -> Column:
+    """The instant whose UTC wall-clock time equals a zoneless timestamp.
+
+    Computed from the microseconds since 1970-01-01 00:00, so it does not
+    depend on the session time zone.
+    """
+    micros = ((_col(ts) - ntz_literal("1970-01-01 00:00:00")).cast("decimal(24,6)") * 1000000).cast("bigint")
+    return F.timestamp_micros(micros)
 
 
 def period_start(ts: Column | str, minutes: int) -> Column:

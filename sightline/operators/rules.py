@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline import schema as S
+from sightline.functions.timecols import ntz_literal
 
 ORDERING_OPS = (">", ">=", "<", "<=")
 EXACT_OPS = ("==", "!=") + ORDERING_OPS
@@ -141,7 +142,7 @@ def rule_problem(rule: Rule, kinds: dict[str, str]) -> str | None:
 
 def _literal(value, col_kind: str, dtype: T.DataType) -> Column:
     if col_kind == "time":
-        return F.lit(_parse_time(value)).cast(dtype)
+        return ntz_literal(_parse_time(value)).cast(dtype)
     return F.lit(value)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline import schema as S
+from sightline.functions.timecols import ntz_literal
 
 # Window used when a caller names none: one day of detections.
 DEFAULT_START = "2025-03-10 00:00:00"
@@ -33,7 +34,7 @@ def as_datetime(value: str | dt.datetime) -> dt.datetime:
 
 
 def _ntz(value: str | dt.datetime):
-    return F.lit(as_datetime(value)).cast("timestamp_ntz")
+    return ntz_literal(as_datetime(value))
 
 
 def time_range(rows: DataFrame, start_ts, end_ts, column: str = S.TS) -> DataFrame:
