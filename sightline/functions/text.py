@@ -21,13 +21,6 @@ DISPLAY_TIMESTAMP = (
     r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,9})$"
 )
 
-# English month abbreviations in calendar order, lower case.
-MONTH_ABBREVIATIONS = [
-    "jan", "feb", "mar", "apr", "may", "jun",
-    "jul", "aug", "sep", "oct", "nov", "dec",
-]
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -49,37 +42,19 @@ def integer_text_malformed(c: Column | str, type_name: str = "int") -> Column:
     return ~missing_text(c) & parse_integer(c, type_name).isNull()
 
 
-def _month_number(abbrev: Column) -> Column:
-    lower = F.lower(abbrev)
-    expr = None
-    for number, name in enumerate(MONTH_ABBREVIATIONS, start=1):
-        expr = (F.when(lower == name, number) if expr is None
-                else expr.when(lower == name, number))
-    return expr
-
-
 def parse_display_timestamp(c: Column | str) -> Column:
     """Parse 'Mon D, YYYY @ H:M:S.F' to timestamp_ntz, cutting the fraction to microseconds.
 
-    The month matches in any case.  Anything else, including ISO text or a
-    time without a fraction, gives null.
+    The month matches in any case.  Anything else, including ISO text, a
+    time without a fraction or an impossible date, gives null.  One regular
+    expression checks the shape; Spark's datetime parser reads the value.
     """
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, DISPLAY_TIMESTAMP, i)
-
-    micros = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), micros).cast("decimal(8,6)")
-    made = F.try_make_timestamp_ntz(
-        part(3).cast("int"),
-        _month_number(part(1)),
-        part(2).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-    )
-    return F.when(c.rlike(DISPLAY_TIMESTAMP), made)
+    head = F.substring_index(c, ".", 1)
+    fraction = F.rpad(F.substring(F.substring_index(c, ".", -1), 1, 6), 6, "0")
+    text = F.concat(F.initcap(F.lower(head)), F.lit("."), fraction)
+    parsed = F.try_to_timestamp(text, F.lit("MMM d, yyyy @ H:m:s.SSSSSS")).cast("timestamp_ntz")
+    return F.when(c.rlike(DISPLAY_TIMESTAMP), parsed)
 
 
 def timestamp_text_malformed(c: Column | str) -> Column:

@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline import schema as S
-from sightline.functions.text import (
-    integer_text_malformed,
-    missing_text,
-    parse_display_timestamp,
-    parse_integer,
-    timestamp_text_malformed,
-)
+from sightline.functions.text import missing_text, parse_display_timestamp, parse_integer
 
 # The export's header line, which can reappear inside the data.
 EXPORT_HEADER = ["transmitterId", "numberOfDecodings", "receiverId", "rssi", "timestamp"]
@@ -39,14 +33,6 @@ def is_header(columns=S.DETECTION_COLUMNS) -> Column:
     return cond
 
 
-def rejection_reason() -> Column:
-    """Why a text row cannot be typed, or null when it can."""
-    return (F.when(is_header(), F.lit("header"))
-            .when(integer_text_malformed(S.DECODINGS, "int"), F.lit("bad_numberofdecodings"))
-            .when(integer_text_malformed(S.RSSI, "int"), F.lit("bad_rssi"))
-            .when(timestamp_text_malformed(S.TS), F.lit("bad_timestamp")))
-
-
 def typed_columns() -> list[Column]:
     """The five detection columns typed from their text."""
     return [
@@ -58,13 +44,30 @@ def typed_columns() -> list[Column]:
     ]
 
 
+TYPED = "__typed_"
+
+
 def validate_export(text_rows: DataFrame) -> DataFrame:
-    """Text rows with a reason column (null for rows that type cleanly)."""
-    return text_rows.select(*S.DETECTION_COLUMNS, rejection_reason().alias(REASON))
+    """Text rows with their typed values (``__typed_*``) and a reason (null for clean rows).
+
+    Each value is parsed once; the reason is read off the parsed values.
+    """
+    parsed = text_rows.select(*S.DETECTION_COLUMNS,
+                              *[c.alias(TYPED + n) for c, n in zip(typed_columns(), S.DETECTION_COLUMNS)])
+
+    def bad(name: str) -> Column:
+        return ~missing_text(name) & F.col(TYPED + name).isNull()
+
+    reason = (F.when(is_header(), F.lit("header"))
+              .when(bad(S.DECODINGS), F.lit("bad_numberofdecodings"))
+              .when(bad(S.RSSI), F.lit("bad_rssi"))
+              .when(bad(S.TS), F.lit("bad_timestamp")))
+    return parsed.withColumn(REASON, reason)
 
 
 def accepted_rows(validated: DataFrame) -> DataFrame:
-    return validated.where(F.col(REASON).isNull()).select(*typed_columns())
+    return validated.where(F.col(REASON).isNull()).select(
+        *[F.col(TYPED + n).alias(n) for n in S.DETECTION_COLUMNS])
 
 
 def rejected_rows(validated: DataFrame) -> DataFrame:

@@ -45,3 +45,23 @@ def test_stamp_run_id(spark):
     assert stamp_run_id(rows, 7).first()[S.RUN_ID] == 7
     with pytest.raises(ValueError):
         stamp_run_id(rows, None)
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("Mar 5, 2025 @ 4:3:2.1", dt.datetime(2025, 3, 5, 4, 3, 2, 100000)),
+    ("MAR 05, 2025 @ 14:03:22.123456789", dt.datetime(2025, 3, 5, 14, 3, 22, 123456)),
+    ("mar 05, 2025 @ 14:03:22.999999999", dt.datetime(2025, 3, 5, 14, 3, 22, 999999)),
+    ("Dec 31, 2024 @ 23:59:59.5", dt.datetime(2024, 12, 31, 23, 59, 59, 500000)),
+    ("Mar 05, 2025 @ 14:03:22", None),
+    ("2025-03-05 14:03:22.123", None),
+    ("Feb 30, 2025 @ 01:00:00.0", None),
+    ("Xyz 05, 2025 @ 14:03:22.1", None),
+    ("Mar 05, 2025 @ 25:00:00.0", None),
+    ("Mar 05, 2025 @ 14:03:22.1234567890", None),
+    ("timestamp", None),
+])
+def test_display_timestamp_forms(spark, text, expected):
+    from sightline.functions.text import parse_display_timestamp
+
+    got = spark.createDataFrame([(text,)], "t string").select(parse_display_timestamp("t")).first()[0]
+    assert got == expected
