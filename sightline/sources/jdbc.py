@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sightline import schema as S
 
@@ -66,3 +67,95 @@ def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict,
     """Append rows to a database table, creating it if missing."""
     (rows.write.mode("append").option("batchsize", batch_size)
      .jdbc(url, table, properties=properties))
+
+
+def _jdbc_props(properties: dict) -> dict:
+    return {"preferTimestampNTZ": "true", **properties}
+
+
+def _jdbc_schema(spark: SparkSession, url: str, table: str, properties: dict):
+    try:
+        return spark.read.jdbc(url, table, properties=_jdbc_props(properties)).schema
+    except Exception:
+        # Missing table: the database refuses the query.
+        return None
+
+
+class JdbcTargetTable:
+    """The enriched target as a database table (append only; columns matched by name, in order)."""
+
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict):
+        self.spark, self.url, self.table, self.properties = spark, url, table, dict(properties)
+
+    def schema(self):
+        found = _jdbc_schema(self.spark, self.url, self.table, self.properties)
+        if found is None:
+            return None
+        return T.StructType([T.StructField(f.name.lower(), f.dataType) for f in found.fields])
+
+    def exists(self) -> bool:
+        return self.schema() is not None
+
+    def check_compatible(self, rows: DataFrame) -> None:
+        from sightline.sources.tables import SchemaMismatch
+
+        expected = self.schema()
+        if expected is None:
+            return
+        got = [(f.name, f.dataType.simpleString()) for f in rows.schema.fields]
+        want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
+        if got != want:
+            raise SchemaMismatch(f"rows {got} do not match target {want}")
+
+    def read(self) -> DataFrame:
+        raw = self.spark.read.jdbc(self.url, self.table, properties=_jdbc_props(self.properties))
+        return raw.select([F.col(c).alias(c.lower()) for c in raw.columns])
+
+    def read_runs(self, run_ids: list[int]) -> DataFrame:
+        return self.read().where(F.col(S.RUN_ID).isin([int(i) for i in run_ids]))
+
+    def append(self, rows: DataFrame) -> None:
+        self.check_compatible(rows)
+        append_jdbc(rows, self.url, self.table, self.properties)
+
+    def replace_run(self, rows: DataFrame, run_id: int) -> None:
+        raise NotImplementedError("replacing a run needs a DELETE in the database; use a file target "
+                                  "for idempotent retries, or delete the run's rows before appending")
+
+
+class JdbcAuditTable:
+    """The run audit as a database table."""
+
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict):
+        self.spark, self.url, self.table, self.properties = spark, url, table, dict(properties)
+
+    def exists(self) -> bool:
+        return _jdbc_schema(self.spark, self.url, self.table, self.properties) is not None
+
+    def read(self) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], S.AUDIT)
+        raw = self.spark.read.jdbc(self.url, self.table, properties=_jdbc_props(self.properties))
+        by_lower = {c.lower(): c for c in raw.columns}
+        return raw.select([F.col(by_lower[f.name]).cast(f.dataType).alias(f.name) for f in S.AUDIT.fields])
+
+    def next_id(self) -> int:
+        top = self.read().agg(F.max("id")).first()[0]
+        return int(top or 0) + 1
+
+    def ids_present(self, run_ids: list[int]) -> set[int]:
+        if not run_ids:
+            return set()
+        found = self.read().where(F.col("id").isin([int(i) for i in run_ids])).select("id").distinct()
+        return {int(r[0]) for r in found.collect()}
+
+    def append_rows(self, rows: DataFrame) -> None:
+        typed = rows.select([F.col(f.name).cast(f.dataType) for f in S.AUDIT.fields]).coalesce(1)
+        append_jdbc(typed, self.url, self.table, self.properties)
+
+    def append(self, run_id: int, ts: dt.datetime, rows: int, duration_sec: float,
+               cpu_percent: float | None = None, memory_mb: float | None = None) -> None:
+        record = (int(run_id), ts.replace(microsecond=0), int(rows), round(float(duration_sec), 1),
+                  None if cpu_percent is None else float(cpu_percent),
+                  None if memory_mb is None else float(memory_mb))
+        self.append_rows(self.spark.createDataFrame([record], S.AUDIT))

@@ -9,6 +9,7 @@ import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalize_rows
@@ -74,3 +75,28 @@ def test_flagship_plan_pushes_filters_and_stays_in_the_jvm(spark, sf001):
     start = text.index("(2) Filter")
     first_filter = text[start:text.index("(3) ", start)]
     assert "substring(transmitterid" in first_filter and "IN (2,6,a,e)" in first_filter
+
+
+def test_job_against_database_tables(spark, sf0001):
+    from sightline.plans.job import run_window_job
+    from sightline.sources.jdbc import JdbcAuditTable, JdbcTargetTable
+    from sightline.sources.tables import SchemaMismatch
+
+    url, props = _derby_url(), {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    det = DataDir(spark, sf0001).detections()
+    append_jdbc(det, url, "detections", props)
+    source = read_detections_jdbc(spark, url, "detections", props)
+    target = JdbcTargetTable(spark, url, "enriched_detections", props)
+    audit = JdbcAuditTable(spark, url, "run_audit", props)
+    window = {"start_ts": "2025-03-10 00:00:00", "end_ts": "2025-03-11 00:00:00"}
+    first = run_window_job(spark, source, target, audit, **window)
+    second = run_window_job(spark, source, target, audit, **window)
+    assert (first.run_id, second.run_id) == (1, 2)
+    counts = {r[0]: r[1] for r in target.read().groupBy(S.RUN_ID).count().collect()}
+    assert counts == {1: first.rows, 2: first.rows} and first.rows > 0
+    assert [r["rows"] for r in audit.read().orderBy("id").collect()] == [first.rows, first.rows]
+    expected = reports.filter_rule_chain(spark, sf0001).collect()
+    got = target.read_runs([1]).drop(S.RUN_ID).collect()
+    assert normalize_rows(got) == normalize_rows(expected)
+    with pytest.raises(SchemaMismatch):
+        target.append(det.withColumn(S.RUN_ID, F.lit(3).cast("bigint")))
