@@ -10,17 +10,19 @@ A window function would send every row of one transmitter to one task, and a
 single beacon can hold a large share of all rows.  Instead the metrics are
 aggregated first (partial aggregation before the shuffle keeps the beacon's
 share down to one row per map task) and joined back on the transmitter.  Keys
-with very many rows are split: their detections are spread over several salt
-values and their single metrics row is replicated once per salt, so no task
-receives more than about ``split_rows`` rows of one key.  The list of split
-keys is broadcast; it is bounded by ``1 / hot_share`` entries whatever the
-data size.
+with very many rows are hot: their metrics are broadcast and attached
+map-side, and in the shuffle join their rows are spread over several salt
+values, so no task receives more than about ``split_rows`` rows of one key.
+The hot list is found first and holds at most ``max_hot_keys`` entries
+whatever the data size; when it is empty, every key fits one task and a
+plain window over the key is used (one shuffle).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sightline import schema as S
 from sightline.functions.address import address_digit
@@ -28,9 +30,10 @@ from sightline.functions.timecols import seconds_between
 
 # Rows of one key that one task should handle before the key is split.
 DEFAULT_SPLIT_ROWS = 2_000_000
-# A key must also hold at least this share of all rows to be split, which
-# bounds the broadcast list of split keys to 1 / share entries.
-DEFAULT_HOT_SHARE = 1e-4
+# At most this many keys are split (the largest ones), which bounds the
+# broadcast list whatever the data size.  Any further big key is still
+# joined exactly, only without being split.
+DEFAULT_MAX_HOT_KEYS = 10_000
 
 ROWS = "rows"
 MIN_TIME = "min_time"
@@ -72,52 +75,64 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], prefix: st
     return cond
 
 
+def hot_keys(rows: DataFrame, keys: list[str], split_rows: int = DEFAULT_SPLIT_ROWS,
+             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """Keys too big for one task, with their metrics and the number of pieces to split them in.
+
+    A key is hot when it has more than ``split_rows`` rows; the largest
+    ``max_hot_keys`` are returned (a top-n, one job), so the list is bounded
+    whatever the data size.
+    """
+    metrics = transmitter_metrics(rows, keys)
+    return (metrics.where(F.col(ROWS) > F.lit(int(split_rows)))
+            .orderBy(F.col(ROWS).desc()).limit(int(max_hot_keys))
+            .select(*keys,
+                    F.ceil(F.col(ROWS) / F.lit(int(split_rows))).cast("int").alias("__pieces"),
+                    *S.METRIC_COLUMNS))
+
+
 def attach_metrics(rows: DataFrame, keys: list[str] | None = None,
                    split_rows: int = DEFAULT_SPLIT_ROWS,
-                   hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Every input row with its key's time_window, max_rssi and nb_counts appended.
 
-    The row count is kept: each row meets exactly one metrics row.
+    The hot keys are found first (one light aggregation; the list is
+    bounded).  Without hot keys every key fits one task and a single
+    window over the key does the job in one shuffle.  With hot keys, their
+    metrics are broadcast and attached map-side; the other keys' metrics are
+    joined in a shuffle in which hot rows are spread over ``rows /
+    split_rows`` salt values and match nothing.  Each row gets exactly one
+    key's metrics either way.
     """
     keys = keys or [S.TRANSMITTER]
-    metrics = transmitter_metrics(rows, keys)
+    found = hot_keys(rows, keys, split_rows, max_hot_keys).collect()
+    if not found:
+        return attach_metrics_window(rows, keys)
+
+    spark = rows.sparkSession
+    hot_schema = T.StructType(
+        [T.StructField("__h_" + k, rows.schema[k].dataType) for k in keys]
+        + [T.StructField("__pieces", T.IntegerType())]
+        + [T.StructField("__h_" + c, t) for c, t in
+           [(S.TIME_WINDOW, T.DoubleType()), (S.MAX_RSSI, T.LongType()), (S.NB_COUNTS, T.LongType())]])
+    hot = F.broadcast(spark.createDataFrame([tuple(r) for r in found], hot_schema))
 
-    # Keys to split, with the number of pieces for each.  The share test uses
-    # a scalar subquery over the same aggregate, so the list stays bounded.
-    total = metrics.agg(F.sum(ROWS)).scalar()
-    threshold = F.greatest(F.lit(int(split_rows)), F.ceil(total * F.lit(float(hot_share))))
-    pieces = "__pieces"
-    hot = metrics.where(F.col(ROWS) > threshold).select(
-        *[F.col(k).alias("__h_" + k) for k in keys],
-        F.ceil(F.col(ROWS) / F.lit(int(split_rows))).cast("int").alias(pieces),
-    )
-    hot_b = F.broadcast(hot)
+    metrics = transmitter_metrics(rows, keys)
+    cold = (metrics.join(hot, _null_safe_on(metrics, hot, keys, "__h_"), "left_anti")
+            .select(*[F.col(k).alias("__m_" + k) for k in keys],
+                    *[F.col(c).alias("__m_" + c) for c in S.METRIC_COLUMNS],
+                    F.lit(0).alias("__m__salt")))
 
     salt = "__salt"
     hashed = [c for c in S.DETECTION_COLUMNS if c in rows.columns] or rows.columns
     row_hash = F.xxhash64(*[F.col(c) for c in hashed])
-    left = (rows.join(hot_b, _null_safe_on(rows, hot, keys, "__h_"), "left")
-            .withColumn(salt, F.when(F.col(pieces).isNull(), F.lit(0))
-                        .otherwise(F.pmod(row_hash, F.col(pieces)).cast("int")))
-            .drop(*["__h_" + k for k in keys], pieces))
-
-    slim = metrics.select(*[F.col(k).alias("__m_" + k) for k in keys],
-                          S.TIME_WINDOW, S.MAX_RSSI, S.NB_COUNTS)
-    right = (slim.join(hot_b, _on_prefixed(slim, hot, keys), "left")
-             .withColumn("__m" + salt, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(pieces), F.lit(1)) - 1)))
-             .drop(*["__h_" + k for k in keys], pieces))
-
-    cond = _null_safe_on(left, right, keys, "__m_") & (left[salt] == right["__m" + salt])
-    joined = left.join(right, cond, "inner")
-    return joined.select(*[left[c] for c in rows.columns], S.TIME_WINDOW, S.MAX_RSSI, S.NB_COUNTS)
-
-
-def _on_prefixed(slim: DataFrame, hot: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = slim["__m_" + k].eqNullSafe(hot["__h_" + k])
-        cond = c if cond is None else cond & c
-    return cond
+    left = (rows.join(hot, _null_safe_on(rows, hot, keys, "__h_"), "left")
+            .withColumn(salt, F.when(F.col("__pieces").isNull(), F.lit(0))
+                        .otherwise(F.pmod(row_hash, F.col("__pieces")).cast("int"))))
+    cond = _null_safe_on(left, cold, keys, "__m_") & (left[salt] == cold["__m__salt"])
+    joined = left.join(cold, cond, "left")
+    return joined.select(*[left[c] for c in rows.columns],
+                         *[F.coalesce(F.col("__h_" + c), F.col("__m_" + c)).alias(c) for c in S.METRIC_COLUMNS])
 
 
 def attach_metrics_window(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -136,7 +151,7 @@ def attach_metrics_window(rows: DataFrame, keys: list[str] | None = None) -> Dat
 
 
 def enrich(rows: DataFrame, group_keys: list[str] | None = None,
-           split_rows: int = DEFAULT_SPLIT_ROWS, hot_share: float = DEFAULT_HOT_SHARE,
+           split_rows: int = DEFAULT_SPLIT_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
            method: str = "join") -> DataFrame:
     """Detections with rssi widened, metrics per transmitter (within group_keys) and digit_2.
 
@@ -152,7 +167,7 @@ def enrich(rows: DataFrame, group_keys: list[str] | None = None,
     if method == "window":
         with_metrics = attach_metrics_window(base, keys)
     else:
-        with_metrics = attach_metrics(base, keys, split_rows, hot_share)
+        with_metrics = attach_metrics(base, keys, split_rows, max_hot_keys)
     # digit_2 is added after the metrics so that a rule on it can move below the shuffle.
     out = with_metrics.withColumn(S.DIGIT_2, address_digit(S.TRANSMITTER))
     return out.select(*source, *S.METRIC_COLUMNS, S.DIGIT_2, *group_keys)

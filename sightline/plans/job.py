@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline import schema as S
-from sightline.operators.enrich import DEFAULT_HOT_SHARE, DEFAULT_SPLIT_ROWS, enrich
+from sightline.operators.enrich import DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS, enrich
 from sightline.operators.rules import STANDARD_RULES, apply_rules, check_rules, rule_conditions
 from sightline.operators.window import require_rssi, resolve_window, time_range
 from sightline.sources.tables import AuditTable, TargetTable
@@ -52,14 +52,14 @@ class RunResult:
 
 def prepare(source: DataFrame, start: dt.datetime, end: dt.datetime, rules=STANDARD_RULES,
             dry_run: bool = False, split_rows: int = DEFAULT_SPLIT_ROWS,
-            hot_share: float = DEFAULT_HOT_SHARE, check_nulls: bool = True) -> DataFrame:
+            max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, check_nulls: bool = True) -> DataFrame:
     """Kept, enriched rows of one window (lazy); raises on a null rssi or an invalid rule."""
     window_rows = time_range(source, start, end)
     if not dry_run:
         check_rules(rules)
     if check_nulls:
         require_rssi(window_rows)
-    enriched = enrich(window_rows, split_rows=split_rows, hot_share=hot_share)
+    enriched = enrich(window_rows, split_rows=split_rows, max_hot_keys=max_hot_keys)
     if not dry_run:
         rule_conditions(rules, enriched.schema)
     return apply_rules(enriched, rules, dry_run=dry_run)
@@ -71,7 +71,7 @@ def run_window_job(spark: SparkSession, source: DataFrame, target: TargetTable,
                    replace: bool = False, audit_ts: dt.datetime | None = None,
                    cpu_percent: float | None = None, memory_mb: float | None = None,
                    split_rows: int = DEFAULT_SPLIT_ROWS,
-                   hot_share: float = DEFAULT_HOT_SHARE) -> RunResult:
+                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> RunResult:
     """Run the job over one window and write its audit row and rows.
 
     Give start_ts and end_ts, or frequency_minutes (with as_of, else the
@@ -82,7 +82,7 @@ def run_window_job(spark: SparkSession, source: DataFrame, target: TargetTable,
     """
     started = time.monotonic()
     start, end = resolve_window(start_ts, end_ts, frequency_minutes, as_of)
-    kept = prepare(source, start, end, rules, dry_run, split_rows, hot_share)
+    kept = prepare(source, start, end, rules, dry_run, split_rows, max_hot_keys)
     if run_id is None:
         run_id = audit.next_id()
     out = kept.withColumn(S.RUN_ID, F.lit(int(run_id)).cast("bigint"))

@@ -82,7 +82,7 @@ def test_rule_validation_agrees_with_compiler(spark, sf001):
 
 def test_enrichment_forms_agree_with_hot_keys_split(spark, sf001):
     det = DataDir(spark, sf001).detections()
-    joined = enrich(det, split_rows=200, hot_share=0.001)
+    joined = enrich(det, split_rows=200, max_hot_keys=50)
     window = enrich(det, method="window")
     assert joined.count() == det.count()
     assert joined.exceptAll(window).count() == 0 and window.exceptAll(joined).count() == 0
