@@ -17,6 +17,7 @@ from sightline.functions.text import (
     parse_integer,
     timestamp_text_malformed,
 )
+from sightline.functions.address import address_digit as address_digit_column
 from sightline.operators import profile, sketches
 from sightline.operators.enrich import enrich, key_level, transmitter_metrics as _metrics
 from sightline.operators.funnel import rule_funnel as _funnel
@@ -74,6 +75,11 @@ def filter_trailing_window(spark: SparkSession, data_dir: str, frequency_minutes
     return trailing_window(DataDir(spark, data_dir).detections(), frequency_minutes, as_of)
 
 
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole detections table, read with its declared schema."""
+    return DataDir(spark, data_dir).detections()
+
+
 # ------------------------------------------------------------------ metrics
 
 
@@ -101,6 +107,13 @@ def attach_transmitter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(DataDir(spark, data_dir).detections()).drop(S.DIGIT_2)
 
 
+def attach_address_digit(spark: SparkSession, data_dir: str, start_ts=DEFAULT_START,
+                         end_ts=DEFAULT_END) -> DataFrame:
+    """Window detections with digit_2 added; it depends on the id alone, so no join is needed."""
+    rows = window_rows(spark, data_dir, start_ts, end_ts)
+    return rows.withColumn(S.DIGIT_2, address_digit_column(S.TRANSMITTER))
+
+
 def address_digit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct transmitter: digit_2 and whether it marks a private address."""
     return profile.address_digits(DataDir(spark, data_dir).detections())
@@ -177,6 +190,12 @@ def filter_rule_chain(spark: SparkSession, data_dir: str, start_ts=DEFAULT_START
     return apply_rules(enriched_window(spark, data_dir, start_ts, end_ts), rules)
 
 
+def filter_dry_run(spark: SparkSession, data_dir: str, start_ts=DEFAULT_START, end_ts=DEFAULT_END,
+                   rules=STANDARD_RULES) -> DataFrame:
+    """Enriched window rows after a dry run of the rules: none is checked and nothing is removed."""
+    return apply_rules(enriched_window(spark, data_dir, start_ts, end_ts), rules, dry_run=True)
+
+
 def apply_rule_set(spark: SparkSession, data_dir: str, rule_set_id: int = 1, start_ts=DEFAULT_START,
                    end_ts=DEFAULT_END) -> DataFrame:
     """Enriched window rows passing a stored rule set; an invalid rule raises."""
