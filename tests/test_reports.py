@@ -123,3 +123,34 @@ def test_reference_sql_on_odd_tables(spark, odd_dir, name):
     cols, expected = duckdb_rows(odd_dir, reference_sql(name))
     assert df.columns == cols
     assert got == normalize_rows(expected)
+
+
+def test_append_run_audit_adds_one_row(spark, sf001):
+    import datetime as dt
+
+    before = DataDir(spark, sf001).run_audit()
+    from sightline.plans import runs
+
+    after = runs.append_run_audit(spark, sf001)
+    assert after.count() == before.count() + 1
+    assert after.exceptAll(before).count() == 1
+    new = after.exceptAll(before).first()
+    assert new["id"] == before.agg(F.max("id")).first()[0] + 1
+    assert new["ts"] == dt.datetime(2025, 3, 11, 0, 0, 7)
+    assert new["rows"] == reports.filter_rule_chain(spark, sf001).count()
+    assert new["cpu_percent"] is None and new["memory_mb"] is None
+
+
+def test_funnels_of_all_rule_sets_match_each_set(spark, sf001):
+    from sightline.operators.rules import load_all_rule_sets
+
+    got = reports.rule_funnel_by_rule_set(spark, sf001).collect()
+    stored = load_all_rule_sets(DataDir(spark, sf001).rule_sets())
+    valid = {sid for sid, recs in stored.items()
+             if all(rule_problem(r, KNOWN_COLUMN_KINDS) is None for r in rules_from_rows(recs))}
+    assert {r["rule_set_id"] for r in got} == valid
+    window = reports.enriched_window(spark, sf001).count()
+    for sid in valid:
+        steps = sorted((r for r in got if r["rule_set_id"] == sid), key=lambda r: r["step"])
+        assert steps[0]["rows_before"] == window
+        assert steps[-1]["rows_after"] == reports.apply_rule_set(spark, sf001, rule_set_id=sid).count()
