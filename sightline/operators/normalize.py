@@ -11,7 +11,7 @@ types every column the way the job expects:
   ``Mon D, YYYY @ H:M:S.F``.
 
 In strict mode a value that cannot be typed fails the job when it is
-computed (like the original tool); otherwise it becomes null.  Rows are
+computed; otherwise it becomes null.  Rows are
 never dropped here; ingest with a quarantine lives in ``plans.ingest``.
 """
 
