@@ -30,6 +30,7 @@ def t(h, m, s=0, us=0):
     return dt.datetime(2025, 6, 13, h, m, s, us)
 
 
+# Detections made up for the test; see the module docstring for what each probes.
 FIXTURE = [
     ("a2000000000a", 1, "r1", -70, t(9, 0)),
     ("a2000000000a", 1, "r2", -60, t(10, 0)),
@@ -143,6 +144,7 @@ def test_null_rssi_in_window_stops_before_writing(spark, tables):
 
 
 def test_short_and_long_ids(spark):
+    # Made-up ids of 1, 12 and 16 characters.
     rows = [("a", 3, "r1", -40, t(9, 1)), ("a2000000000a", 3, "r1", -40, t(9, 2)),
             ("a2000000000a0000", 3, "r1", -40, t(9, 3))]
     out = {r[S.TRANSMITTER]: r[S.DIGIT_2] for r in enrich(spark.createDataFrame(rows, S.DETECTIONS)).collect()}
@@ -219,6 +221,7 @@ def test_display_text_gives_same_rows(spark, detections):
 
 
 def test_extra_columns_are_carried(spark):
+    # A made-up row with an extra array column.
     rows = spark.createDataFrame([("a2", 2, "r1", -40, t(9, 1), [1, 2])],
                                  "transmitterid string, numberofdecodings int, receiverid string, rssi int, "
                                  "timestamp timestamp_ntz, tags array<int>")

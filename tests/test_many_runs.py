@@ -51,6 +51,7 @@ def test_catch_up_stops_at_first_failing_run(spark, sf001):
 def test_catch_up_loads_shared_bound_rows_twice(spark):
     import datetime as dt
 
+    # Made-up detections, one exactly on the bound two runs share.
     t0 = dt.datetime(2025, 3, 1, 0, 0)
     rows = [("a2000000000a", 2, "r1", -40, t0 + dt.timedelta(minutes=30)),
             ("a2000000000a", 2, "r1", -40, t0 + dt.timedelta(hours=1)),      # on the shared bound

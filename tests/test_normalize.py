@@ -15,6 +15,7 @@ TEXT = "transmitterid string, numberofdecodings string, receiverid string, rssi
 
 
 def test_double_rssi_cuts_toward_zero_and_ids_become_text(spark):
+    # Rows made up for the test, typed as another source might type them.
     rows = spark.createDataFrame([(123, 2, 7, -60.9, dt.datetime(2025, 3, 1, 1))],
                                  "transmitterid bigint, numberofdecodings int, receiverid int, rssi double, "
                                  "timestamp timestamp_ntz")
@@ -23,6 +24,7 @@ def test_double_rssi_cuts_toward_zero_and_ids_become_text(spark):
 
 
 def test_display_text_is_parsed_and_iso_text_fails_strictly(spark):
+    # Made-up export text, including a deliberately wrong timestamp form.
     good = spark.createDataFrame([(" a2 ", "1", "r", "-67", "Mar 05, 2025 @ 14:03:22.1234567")], TEXT)
     out = normalize_detections(good).first()
     assert out[S.TS] == dt.datetime(2025, 3, 5, 14, 3, 22, 123456)
@@ -34,6 +36,7 @@ def test_display_text_is_parsed_and_iso_text_fails_strictly(spark):
 
 
 def test_fractional_rssi_text_fails_strictly(spark):
+    # Made-up export text with a deliberately fractional rssi.
     bad = spark.createDataFrame([("a2", "1", "r", "-60.5", "Mar 05, 2025 @ 14:03:22.1")], TEXT)
     with pytest.raises(PySparkException):
         normalize_detections(bad).collect()
@@ -47,6 +50,7 @@ def test_stamp_run_id(spark):
         stamp_run_id(rows, None)
 
 
+# Display texts made up for the test, several deliberately malformed.
 @pytest.mark.parametrize("text, expected", [
     ("Mar 5, 2025 @ 4:3:2.1", dt.datetime(2025, 3, 5, 4, 3, 2, 100000)),
     ("MAR 05, 2025 @ 14:03:22.123456789", dt.datetime(2025, 3, 5, 14, 3, 22, 123456)),

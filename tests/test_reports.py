@@ -46,6 +46,7 @@ def test_approx_top_transmitters_bounds(spark, sf001):
 
 
 def test_duplicate_runs_match_brute_force(spark):
+    # Target rows made up for the test: runs 2 and 4 repeat run 1, run 3 differs in counts only.
     base = dt.datetime(2025, 2, 1, 7)
 
     def row(tid, n, run, k=0):
