@@ -6,8 +6,9 @@ extract -> enrich -> filter -> audit -> append, as a single lazy plan:
 2. stop if a window row has no rssi, before anything is written;
 3. attach per-transmitter metrics and the address digit;
 4. keep the rows passing the rules (all of them in a dry run);
-5. count the kept rows once, from a persisted copy, so the audit row and
-   the rows loaded come from the same snapshot;
+5. fix the kept rows once (a checkpoint in the shared folder by default),
+   so the audit count and the rows loaded come from the same snapshot even if
+   executors are lost or the source changes in between;
 6. append the audit row, then the rows under the run id.
 
 The audit row is written before the load, so a failed load leaves an audit
@@ -30,6 +31,7 @@ from sightline import schema as S
 from sightline.operators.enrich import DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS, enrich
 from sightline.operators.rules import STANDARD_RULES, apply_rules, check_rules, rule_conditions
 from sightline.operators.window import require_rssi, resolve_window, time_range
+from sightline.session import shared_dir
 from sightline.sources.tables import AuditTable, TargetTable
 
 log = logging.getLogger(__name__)
@@ -65,13 +67,26 @@ def prepare(source: DataFrame, start: dt.datetime, end: dt.datetime, rules=STAND
     return apply_rules(enriched, rules, dry_run=dry_run)
 
 
+def fix_snapshot(rows: DataFrame, snapshot: str) -> DataFrame:
+    """Rows fixed once, so that later actions all see the same data."""
+    if snapshot == "checkpoint":
+        context = rows.sparkSession.sparkContext
+        if not context.getCheckpointDir():
+            # The session names the shared folder; hand it to the context.
+            context.setCheckpointDir(f"{shared_dir(rows.sparkSession)}/checkpoints")
+        return rows.checkpoint(eager=True)
+    if snapshot == "persist":
+        return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    raise ValueError("snapshot must be 'checkpoint' or 'persist'")
+
+
 def run_window_job(spark: SparkSession, source: DataFrame, target: TargetTable, audit: AuditTable,
                    start_ts=None, end_ts=None, frequency_minutes=None, as_of=None,
                    rules=STANDARD_RULES, dry_run: bool = False, run_id: int | None = None,
                    replace: bool = False, audit_ts: dt.datetime | None = None,
                    cpu_percent: float | None = None, memory_mb: float | None = None,
                    split_rows: int = DEFAULT_SPLIT_ROWS,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> RunResult:
+                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, snapshot: str = "checkpoint") -> RunResult:
     """Run the job over one window and write its audit row and rows.
 
     Give start_ts and end_ts, or frequency_minutes (with as_of, else the
@@ -79,6 +94,11 @@ def run_window_job(spark: SparkSession, source: DataFrame, target: TargetTable,
     neither checked nor applied, yet the run is still audited and loaded.
     With ``replace`` the run id's former rows are replaced instead of added
     to, and an audit row is written only if the id has none.
+
+    ``snapshot`` fixes the kept rows before counting: "checkpoint" writes
+    them to the shared checkpoint folder (survives lost executors and a
+    changing source), "persist" caches them (cheaper; a lost block is
+    recomputed from the source, which must then be unchanged).
     """
     started = time.monotonic()
     start, end = resolve_window(start_ts, end_ts, frequency_minutes, as_of)
@@ -88,7 +108,7 @@ def run_window_job(spark: SparkSession, source: DataFrame, target: TargetTable,
     out = kept.withColumn(S.RUN_ID, F.lit(int(run_id)).cast("bigint"))
     target.check_compatible(out)
 
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    out = fix_snapshot(out, snapshot)
     try:
         n = out.count()
         duration = time.monotonic() - started
