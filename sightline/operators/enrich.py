@@ -152,12 +152,14 @@ def attach_metrics_window(rows: DataFrame, keys: list[str] | None = None) -> Dat
 
 def enrich(rows: DataFrame, group_keys: list[str] | None = None,
            split_rows: int = DEFAULT_SPLIT_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-           method: str = "join") -> DataFrame:
+           method: str = "auto") -> DataFrame:
     """Detections with rssi widened, metrics per transmitter (within group_keys) and digit_2.
 
     Output columns: the source columns in their order (rssi as bigint; any
     extra column is carried unchanged), then time_window, max_rssi,
     nb_counts, digit_2, then the group_keys (such as a period or run id).
+    ``method="auto"`` finds hot keys first (see ``attach_metrics``);
+    ``"window"`` always uses one window over the key.
     """
     group_keys = list(group_keys or [])
     source = [c for c in rows.columns if c not in group_keys]
@@ -166,8 +168,10 @@ def enrich(rows: DataFrame, group_keys: list[str] | None = None,
     keys = group_keys + [S.TRANSMITTER]
     if method == "window":
         with_metrics = attach_metrics_window(base, keys)
-    else:
+    elif method == "auto":
         with_metrics = attach_metrics(base, keys, split_rows, max_hot_keys)
+    else:
+        raise ValueError("method must be 'auto' or 'window'")
     # digit_2 is added after the metrics so that a rule on it can move below the shuffle.
     out = with_metrics.withColumn(S.DIGIT_2, address_digit(S.TRANSMITTER))
     return out.select(*source, *S.METRIC_COLUMNS, S.DIGIT_2, *group_keys)
