@@ -86,8 +86,20 @@ class TargetTable:
             return self.spark.createDataFrame([], stored)
 
     def read_runs(self, run_ids: list[int]) -> DataFrame:
-        """Rows of the given runs; the run filter prunes partitions."""
-        return self.read().where(F.col(S.RUN_ID).isin([int(i) for i in run_ids]))
+        """Rows of the given runs, reading only their folders.
+
+        A run that loaded no rows has no folder; then the whole table is
+        read with a filter on the run id instead.
+        """
+        ids = [int(i) for i in run_ids]
+        stored = self.schema()
+        if stored is None or not ids:
+            return self.read().where(F.col(S.RUN_ID).isin(ids))
+        folders = [f"{self.path}/{S.RUN_ID}={i}" for i in ids]
+        try:
+            return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        except AnalysisException:
+            return self.read().where(F.col(S.RUN_ID).isin(ids))
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, creating the table if missing; refuse rows of another shape."""
