@@ -7,6 +7,7 @@ reach, so a lost executor never takes staged data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,10 +40,17 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A local-mode session without one gets a fresh temporary folder (its
+    executors share the machine); on a cluster the setting is required.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="sightline-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise WorkspaceNotConfigured(
             "set spark.checkpoint.dir to a folder every executor can reach"
