@@ -49,12 +49,14 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path and spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="sightline-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sightline-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise WorkspaceNotConfigured(
             "set spark.checkpoint.dir to a folder every executor can reach"
         )
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = path[len("file:"):]
     return path.rstrip("/")
 
 

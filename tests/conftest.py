@@ -26,8 +26,8 @@ def spark():
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
     apply_recommended_conf(session)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sightline-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sightline-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

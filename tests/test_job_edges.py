@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from conftest import normalize_rows
 from sightline import schema as S
+from sightline.session import shared_dir
 from sightline.operators.enrich import enrich
 from sightline.operators.funnel import rule_funnel
 from sightline.operators.rules import STANDARD_RULES, Rule, RuleError, apply_rules
@@ -55,7 +56,7 @@ def detections(spark):
 
 @pytest.fixture()
 def tables(spark):
-    folder = tempfile.mkdtemp(prefix="sightline-edge-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="sightline-edge-", dir=shared_dir(spark))
     return TargetTable(spark, f"{folder}/target"), AuditTable(spark, f"{folder}/audit")
 
 

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sightline import schema as S
+from sightline.session import shared_dir
 from sightline.functions.timecols import ntz_literal
 from sightline.plans import periods
 from sightline.sources.files import DataDir
@@ -14,7 +15,7 @@ from sightline.sources.tables import AuditTable, TargetTable
 
 
 def _tables(spark, label):
-    folder = tempfile.mkdtemp(prefix=f"sightline-{label}-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix=f"sightline-{label}-", dir=shared_dir(spark))
     return TargetTable(spark, f"{folder}/target"), AuditTable(spark, f"{folder}/audit")
 
 

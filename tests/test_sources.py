@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import normalize_rows
 from sightline import schema as S
+from sightline.session import shared_dir
 from sightline.operators.window import time_range
 from sightline.plans import reports
 from sightline.sources.files import DataDir, read_detections, read_export
@@ -46,7 +47,7 @@ def test_jdbc_round_trip_with_sliced_window(spark, sf0001):
 
 
 def test_csv_detections_and_export(spark, sf0001):
-    folder = tempfile.mkdtemp(prefix="sightline-csv-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="sightline-csv-", dir=shared_dir(spark))
     det = DataDir(spark, sf0001).detections()
     (det.select(*[F.col(c) for c in S.DETECTION_COLUMNS]).write.option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(os.path.join(folder, "det")))
