@@ -8,7 +8,10 @@ before that watermark, because the period was emitted without it.
 This replays that rule over a stored table whose file order is arrival
 order, with micro-batches of ``batch_rows`` consecutive rows of a file
 (files in modification-time order).  It runs distributed: one aggregate per
-batch, a running maximum over the (small) per-batch table, and a join back.
+batch, a running maximum over the per-batch table, and a join back.  Set
+``batch_rows`` to the real micro-batch size: the per-batch table has one row
+per batch, so with millions of rows per batch it stays small enough for
+adaptive execution to broadcast it into the join.
 """
 
 from __future__ import annotations
