@@ -15,7 +15,7 @@ map-side, and in the shuffle join their rows are spread over several salt
 values, so no task receives more than about ``split_rows`` rows of one key.
 The hot list is found first and holds at most ``max_hot_keys`` entries
 whatever the data size; when it is empty, every key fits one task and a
-plain window over the key is used (one shuffle).
+plain join on the key is used.
 """
 
 from __future__ import annotations
@@ -97,8 +97,9 @@ def attach_metrics(rows: DataFrame, keys: list[str] | None = None,
     """Every input row with its key's time_window, max_rssi and nb_counts appended.
 
     The hot keys are found first (one light aggregation; the list is
-    bounded).  Without hot keys every key fits one task and a single
-    window over the key does the job in one shuffle.  With hot keys, their
+    bounded).  Without hot keys every key fits one task and the metrics are
+    joined back on the key (broadcast when Spark's size check allows, which
+    leaves the detections unshuffled).  With hot keys, their
     metrics are broadcast and attached map-side; the other keys' metrics are
     joined in a shuffle in which hot rows are spread over ``rows /
     split_rows`` salt values and match nothing.  Each row gets exactly one
@@ -106,8 +107,13 @@ def attach_metrics(rows: DataFrame, keys: list[str] | None = None,
     """
     keys = keys or [S.TRANSMITTER]
     found = hot_keys(rows, keys, split_rows, max_hot_keys).collect()
+    metrics = transmitter_metrics(rows, keys)
     if not found:
-        return attach_metrics_window(rows, keys)
+        # Every key fits one task: a plain join.  Spark broadcasts the
+        # metrics when its size check allows, else it shuffles both sides.
+        slim = metrics.select(*[F.col(k).alias("__m_" + k) for k in keys], *S.METRIC_COLUMNS)
+        joined = rows.join(slim, _null_safe_on(rows, slim, keys, "__m_"), "inner")
+        return joined.select(*[rows[c] for c in rows.columns], *S.METRIC_COLUMNS)
 
     spark = rows.sparkSession
     hot_schema = T.StructType(
@@ -116,8 +122,6 @@ def attach_metrics(rows: DataFrame, keys: list[str] | None = None,
         + [T.StructField("__h_" + c, t) for c, t in
            [(S.TIME_WINDOW, T.DoubleType()), (S.MAX_RSSI, T.LongType()), (S.NB_COUNTS, T.LongType())]])
     hot = F.broadcast(spark.createDataFrame([tuple(r) for r in found], hot_schema))
-
-    metrics = transmitter_metrics(rows, keys)
     cold = (metrics.join(hot, _null_safe_on(metrics, hot, keys, "__h_"), "left_anti")
             .select(*[F.col(k).alias("__m_" + k) for k in keys],
                     *[F.col(c).alias("__m_" + c) for c in S.METRIC_COLUMNS],
@@ -138,7 +142,8 @@ def attach_metrics(rows: DataFrame, keys: list[str] | None = None,
 def attach_metrics_window(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """The same columns from a whole-partition window: one shuffle, no split of hot keys.
 
-    Suited to inputs known to be small or free of dominant keys.
+    Reads the input once but sorts every row by key; suited to inputs known
+    to be small or free of dominant keys.
     """
     keys = keys or [S.TRANSMITTER]
     w = Window.partitionBy(*keys)
