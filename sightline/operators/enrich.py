@@ -20,7 +20,7 @@ plain join on the key is used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,9 @@ from sightline.functions.timecols import seconds_between
 
 # Rows of one key that one task should handle before the key is split.
 DEFAULT_SPLIT_ROWS = 2_000_000
+# Generous size of one metrics row (key, three metrics) when deciding
+# whether the metrics table fits a broadcast.
+METRICS_ROW_BYTES = 128
 # At most this many keys are split (the largest ones), which bounds the
 # broadcast list whatever the data size.  Any further big key is still
 # joined exactly, only without being split.
@@ -76,14 +79,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], prefix: st
 
 
 def hot_keys(rows: DataFrame, keys: list[str], split_rows: int = DEFAULT_SPLIT_ROWS,
-             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, observation: Observation | None = None) -> DataFrame:
     """Keys too big for one task, with their metrics and the number of pieces to split them in.
 
     A key is hot when it has more than ``split_rows`` rows; the largest
     ``max_hot_keys`` are returned (a top-n, one job), so the list is bounded
-    whatever the data size.
+    whatever the data size.  An ``observation``, if given, records the number
+    of keys and of rows in the same pass.
     """
     metrics = transmitter_metrics(rows, keys)
+    if observation is not None:
+        metrics = metrics.observe(observation, F.count(F.lit(1)).alias("keys"),
+                                  F.sum(ROWS).alias("rows"))
     return (metrics.where(F.col(ROWS) > F.lit(int(split_rows)))
             .orderBy(F.col(ROWS).desc()).limit(int(max_hot_keys))
             .select(*keys,
@@ -91,27 +98,46 @@ def hot_keys(rows: DataFrame, keys: list[str], split_rows: int = DEFAULT_SPLIT_R
                     *S.METRIC_COLUMNS))
 
 
+def _broadcast_limit(spark) -> int:
+    """The session's broadcast size limit in bytes (0 when broadcasts are off)."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    text = value.strip().lower()
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
+            return max(0, int(text[: -len(suffix)]) * units[suffix])
+    return max(0, int(text)) if text.lstrip("-").isdigit() else 0
+
+
 def attach_metrics(rows: DataFrame, keys: list[str] | None = None,
                    split_rows: int = DEFAULT_SPLIT_ROWS,
                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Every input row with its key's time_window, max_rssi and nb_counts appended.
 
     The hot keys are found first (one light aggregation; the list is
-    bounded).  Without hot keys every key fits one task and the metrics are
-    joined back on the key (broadcast when Spark's size check allows, which
-    leaves the detections unshuffled).  With hot keys, their
+    bounded), and the same pass counts the keys.  Without hot keys every key
+    fits one task: when the counted keys fit the session's broadcast limit,
+    the metrics table is broadcast and joined (the detections are not
+    shuffled); otherwise one window over the key does it in a single
+    shuffle.  With hot keys, their
     metrics are broadcast and attached map-side; the other keys' metrics are
     joined in a shuffle in which hot rows are spread over ``rows /
     split_rows`` salt values and match nothing.  Each row gets exactly one
     key's metrics either way.
     """
     keys = keys or [S.TRANSMITTER]
-    found = hot_keys(rows, keys, split_rows, max_hot_keys).collect()
+    observed = Observation()
+    found = hot_keys(rows, keys, split_rows, max_hot_keys, observed).collect()
     metrics = transmitter_metrics(rows, keys)
     if not found:
-        # Every key fits one task: a plain join.  Spark broadcasts the
-        # metrics when its size check allows, else it shuffles both sides.
-        slim = metrics.select(*[F.col(k).alias("__m_" + k) for k in keys], *S.METRIC_COLUMNS)
+        n_keys = observed.get.get("keys") or 0
+        if n_keys * METRICS_ROW_BYTES > _broadcast_limit(rows.sparkSession):
+            # Too many keys to broadcast: a join would shuffle and sort both
+            # sides, one window over the key sorts the rows once.
+            return attach_metrics_window(rows, keys)
+        # The counted keys bound the metrics table's size: broadcast it, and
+        # the detections are not shuffled at all.
+        slim = F.broadcast(metrics.select(*[F.col(k).alias("__m_" + k) for k in keys], *S.METRIC_COLUMNS))
         joined = rows.join(slim, _null_safe_on(rows, slim, keys, "__m_"), "inner")
         return joined.select(*[rows[c] for c in rows.columns], *S.METRIC_COLUMNS)
 
