@@ -155,3 +155,15 @@ def test_funnels_of_all_rule_sets_match_each_set(spark, sf001):
         steps = sorted((r for r in got if r["rule_set_id"] == sid), key=lambda r: r["step"])
         assert steps[0]["rows_before"] == window
         assert steps[-1]["rows_after"] == reports.apply_rule_set(spark, sf001, rule_set_id=sid).count()
+
+
+def test_enrichment_without_room_to_broadcast(spark, sf001):
+    det = DataDir(spark, sf001).detections()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1024")
+    try:
+        auto = enrich(det).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    window = enrich(det, method="window").collect()
+    assert normalize_rows(auto) == normalize_rows(window)
