@@ -10,6 +10,8 @@ restart neither repeats nor loses a row.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline import schema as S
@@ -17,10 +19,11 @@ from sightline.plans.ingest import REASON, accepted_rows, rejected_rows, validat
 from sightline.streaming.periods import StreamPaths, _overwrite_batch, _start, read_batches
 
 
+@dataclass
 class IngestPaths(StreamPaths):
-    def __init__(self, checkpoint: str, output: str, quarantine: str):
-        super().__init__(checkpoint, output)
-        self.quarantine = quarantine
+    """Checkpoint, typed output and quarantine of the streaming ingest."""
+
+    quarantine: str
 
 
 def stream_ingest(spark: SparkSession, text_stream: DataFrame, paths: IngestPaths,
