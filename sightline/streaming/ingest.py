@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline import schema as S
 from sightline.plans.ingest import REASON, accepted_rows, rejected_rows, validate_export
-from sightline.streaming.periods import StreamPaths, _overwrite_batch, _start, read_batches
+from sightline.streaming.periods import StreamPaths, overwrite_batch, read_batches, start_query
 
 
 @dataclass
@@ -33,12 +33,12 @@ def stream_ingest(spark: SparkSession, text_stream: DataFrame, paths: IngestPath
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         validated = validate_export(batch).persist()
         try:
-            _overwrite_batch(accepted_rows(validated), paths.output, batch_id)
-            _overwrite_batch(rejected_rows(validated), paths.quarantine, batch_id)
+            overwrite_batch(accepted_rows(validated), paths.output, batch_id)
+            overwrite_batch(rejected_rows(validated), paths.quarantine, batch_id)
         finally:
             validated.unpersist()
 
-    return _start(text_stream.writeStream.foreachBatch(per_batch), paths,
+    return start_query(text_stream.writeStream.foreachBatch(per_batch), paths,
                   trigger or {"availableNow": True})
 
 
