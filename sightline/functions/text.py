@@ -21,6 +21,9 @@ DISPLAY_TIMESTAMP = (
     r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,9})$"
 )
 
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -46,15 +49,18 @@ def parse_display_timestamp(c: Column | str) -> Column:
     """Parse 'Mon D, YYYY @ H:M:S.F' to timestamp_ntz, cutting the fraction to microseconds.
 
     The month matches in any case.  Anything else, including ISO text, a
-    time without a fraction or an impossible date, gives null.  One regular
-    expression checks the shape; Spark's datetime parser reads the value.
+    time without a fraction or an impossible date, gives null.  The value is
+    built from its parts, so no time zone plays a role.
     """
     c = _col(c)
-    head = F.substring_index(c, ".", 1)
-    fraction = F.rpad(F.substring(F.substring_index(c, ".", -1), 1, 6), 6, "0")
-    text = F.concat(F.initcap(F.lower(head)), F.lit("."), fraction)
-    parsed = F.try_to_timestamp(text, F.lit("MMM d, yyyy @ H:m:s.SSSSSS")).cast("timestamp_ntz")
-    return F.when(c.rlike(DISPLAY_TIMESTAMP), parsed)
+    month, day, year, hour, minute, second, fraction = (
+        F.regexp_extract(c, DISPLAY_TIMESTAMP, i) for i in range(1, 8))
+    months = F.array(*[F.lit(m) for m in MONTHS])
+    seconds = F.concat(second, F.lit("."), F.substring(fraction, 1, 6)).try_cast("decimal(8,6)")
+    parsed = F.try_make_timestamp_ntz(
+        year.try_cast("int"), F.array_position(months, F.lower(month)).cast("int"), day.try_cast("int"),
+        hour.try_cast("int"), minute.try_cast("int"), seconds)
+    return F.when(c.rlike(DISPLAY_TIMESTAMP) & (seconds < 60), parsed)
 
 
 def timestamp_text_malformed(c: Column | str) -> Column:

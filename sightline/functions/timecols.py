@@ -52,9 +52,9 @@ def period_start(ts: Column | str, minutes: int) -> Column:
 
 def day_start(ts: Column | str) -> Column:
     """Midnight that starts the day of ts, as timestamp_ntz."""
-    return F.date_trunc("day", _col(ts)).cast("timestamp_ntz")
+    return _col(ts) - F.make_dt_interval(F.lit(0), F.hour(_col(ts)), F.minute(_col(ts)), F.date_part(F.lit("SECOND"), _col(ts)))
 
 
 def hour_start(ts: Column | str) -> Column:
     """Start of the hour of ts, as timestamp_ntz."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    return _col(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(_col(ts)), F.date_part(F.lit("SECOND"), _col(ts)))

@@ -6,38 +6,22 @@ time between them and the strongest signal.  Null ids form one group and
 ids compare exactly, so case and space variants stay apart.
 
 Attaching the metrics back to each detection is the one shuffle-heavy step.
-A window function would send every row of one transmitter to one task, and a
-single beacon can hold a large share of all rows.  Instead the metrics are
-aggregated first (partial aggregation before the shuffle keeps the beacon's
-share down to one row per map task) and joined back on the transmitter.  Keys
-with very many rows are hot: their metrics are broadcast and attached
-map-side, and in the shuffle join their rows are spread over several salt
-values, so no task receives more than about ``split_rows`` rows of one key.
-The hot list is found first and holds at most ``max_hot_keys`` entries
-whatever the data size; when it is empty, every key fits one task and a
-plain join on the key is used.
+The metrics are aggregated first, which leaves one row per transmitter and map
+task to shuffle, and joined back on the transmitter, nulls included. The
+planner broadcasts the metrics if they are small; otherwise both sides are
+dealt out for the join, where adaptive execution splits a beacon's rows over
+several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sightline import schema as S
 from sightline.functions.address import address_digit
 from sightline.functions.timecols import seconds_between
 
-# Rows of one key that one task should handle before the key is split.
-DEFAULT_SPLIT_ROWS = 2_000_000
-# Generous size of one metrics row (key, three metrics) when deciding
-# whether the metrics table fits a broadcast.
-METRICS_ROW_BYTES = 128
-# At most this many keys are split (the largest ones), which bounds the
-# broadcast list whatever the data size.  Any further big key is still
-# joined exactly, only without being split.
-DEFAULT_MAX_HOT_KEYS = 10_000
-
 ROWS = "rows"
 MIN_TIME = "min_time"
 MAX_TIME = "max_time"
@@ -78,91 +62,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], prefix: st
     return cond
 
 
-def hot_keys(rows: DataFrame, keys: list[str], split_rows: int = DEFAULT_SPLIT_ROWS,
-             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, observation: Observation | None = None) -> DataFrame:
-    """Keys too big for one task, with their metrics and the number of pieces to split them in.
-
-    A key is hot when it has more than ``split_rows`` rows; the largest
-    ``max_hot_keys`` are returned (a top-n, one job), so the list is bounded
-    whatever the data size.  An ``observation``, if given, records the number
-    of keys and of rows in the same pass.
-    """
-    metrics = transmitter_metrics(rows, keys)
-    if observation is not None:
-        metrics = metrics.observe(observation, F.count(F.lit(1)).alias("keys"),
-                                  F.sum(ROWS).alias("rows"))
-    return (metrics.where(F.col(ROWS) > F.lit(int(split_rows)))
-            .orderBy(F.col(ROWS).desc()).limit(int(max_hot_keys))
-            .select(*keys,
-                    F.ceil(F.col(ROWS) / F.lit(int(split_rows))).cast("int").alias("__pieces"),
-                    *S.METRIC_COLUMNS))
-
-
-def _broadcast_limit(spark) -> int:
-    """The session's broadcast size limit in bytes (0 when broadcasts are off)."""
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    text = value.strip().lower()
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
-            return max(0, int(text[: -len(suffix)]) * units[suffix])
-    return max(0, int(text)) if text.lstrip("-").isdigit() else 0
-
-
-def attach_metrics(rows: DataFrame, keys: list[str] | None = None,
-                   split_rows: int = DEFAULT_SPLIT_ROWS,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Every input row with its key's time_window, max_rssi and nb_counts appended.
-
-    The hot keys are found first (one light aggregation; the list is
-    bounded), and the same pass counts the keys.  Without hot keys every key
-    fits one task: when the counted keys fit the session's broadcast limit,
-    the metrics table is broadcast and joined (the detections are not
-    shuffled); otherwise one window over the key does it in a single
-    shuffle.  With hot keys, their
-    metrics are broadcast and attached map-side; the other keys' metrics are
-    joined in a shuffle in which hot rows are spread over ``rows /
-    split_rows`` salt values and match nothing.  Each row gets exactly one
-    key's metrics either way.
-    """
+def attach_metrics(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Every input row with its key's time_window, max_rssi and nb_counts appended."""
     keys = keys or [S.TRANSMITTER]
-    observed = Observation()
-    found = hot_keys(rows, keys, split_rows, max_hot_keys, observed).collect()
-    metrics = transmitter_metrics(rows, keys)
-    if not found:
-        n_keys = observed.get.get("keys") or 0
-        if n_keys * METRICS_ROW_BYTES > _broadcast_limit(rows.sparkSession):
-            # Too many keys to broadcast: a join would shuffle and sort both
-            # sides, one window over the key sorts the rows once.
-            return attach_metrics_window(rows, keys)
-        # The counted keys bound the metrics table's size: broadcast it, and
-        # the detections are not shuffled at all.
-        slim = F.broadcast(metrics.select(*[F.col(k).alias("__m_" + k) for k in keys], *S.METRIC_COLUMNS))
-        joined = rows.join(slim, _null_safe_on(rows, slim, keys, "__m_"), "inner")
-        return joined.select(*[rows[c] for c in rows.columns], *S.METRIC_COLUMNS)
-
-    spark = rows.sparkSession
-    hot_schema = T.StructType(
-        [T.StructField("__h_" + k, rows.schema[k].dataType) for k in keys]
-        + [T.StructField("__pieces", T.IntegerType())]
-        + [T.StructField("__h_" + c, t) for c, t in
-           [(S.TIME_WINDOW, T.DoubleType()), (S.MAX_RSSI, T.LongType()), (S.NB_COUNTS, T.LongType())]])
-    hot = F.broadcast(spark.createDataFrame([tuple(r) for r in found], hot_schema))
-    cold = (metrics.join(hot, _null_safe_on(metrics, hot, keys, "__h_"), "left_anti")
-            .select(*[F.col(k).alias("__m_" + k) for k in keys],
-                    *[F.col(c).alias("__m_" + c) for c in S.METRIC_COLUMNS],
-                    F.lit(0).alias("__m__salt")))
-
-    salt = "__salt"
-    hashed = [c for c in S.DETECTION_COLUMNS if c in rows.columns] or rows.columns
-    row_hash = F.xxhash64(*[F.col(c) for c in hashed])
-    left = (rows.join(hot, _null_safe_on(rows, hot, keys, "__h_"), "left")
-            .withColumn(salt, F.when(F.col("__pieces").isNull(), F.lit(0))
-                        .otherwise(F.pmod(row_hash, F.col("__pieces")).cast("int"))))
-    cond = _null_safe_on(left, cold, keys, "__m_") & (left[salt] == cold["__m__salt"])
-    joined = left.join(cold, cond, "left")
-    return joined.select(*[left[c] for c in rows.columns],
-                         *[F.coalesce(F.col("__h_" + c), F.col("__m_" + c)).alias(c) for c in S.METRIC_COLUMNS])
+    metrics = transmitter_metrics(rows, keys).select(
+        *[F.col(k).alias("__m_" + k) for k in keys], *[F.col(c).alias("__m_" + c) for c in S.METRIC_COLUMNS])
+    joined = rows.join(metrics, _null_safe_on(rows, metrics, keys, "__m_"), "left")
+    return joined.select(*[rows[c] for c in rows.columns],
+                         *[F.col("__m_" + c).alias(c) for c in S.METRIC_COLUMNS])
 
 
 def attach_metrics_window(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -182,15 +89,14 @@ def attach_metrics_window(rows: DataFrame, keys: list[str] | None = None) -> Dat
 
 
 def enrich(rows: DataFrame, group_keys: list[str] | None = None,
-           split_rows: int = DEFAULT_SPLIT_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-           method: str = "auto") -> DataFrame:
+           method: str = "join") -> DataFrame:
     """Detections with rssi widened, metrics per transmitter (within group_keys) and digit_2.
 
     Output columns: the source columns in their order (rssi as bigint; any
     extra column is carried unchanged), then time_window, max_rssi,
     nb_counts, digit_2, then the group_keys (such as a period or run id).
-    ``method="auto"`` finds hot keys first (see ``attach_metrics``);
-    ``"window"`` always uses one window over the key.
+    ``method="join"`` aggregates and joins back (see ``attach_metrics``);
+    ``"window"`` uses one window over the key.
     """
     group_keys = list(group_keys or [])
     source = [c for c in rows.columns if c not in group_keys]
@@ -199,10 +105,10 @@ def enrich(rows: DataFrame, group_keys: list[str] | None = None,
     keys = group_keys + [S.TRANSMITTER]
     if method == "window":
         with_metrics = attach_metrics_window(base, keys)
-    elif method == "auto":
-        with_metrics = attach_metrics(base, keys, split_rows, max_hot_keys)
+    elif method == "join":
+        with_metrics = attach_metrics(base, keys)
     else:
-        raise ValueError("method must be 'auto' or 'window'")
+        raise ValueError("method must be 'join' or 'window'")
     # digit_2 is added after the metrics so that a rule on it can move below the shuffle.
     out = with_metrics.withColumn(S.DIGIT_2, address_digit(S.TRANSMITTER))
     return out.select(*source, *S.METRIC_COLUMNS, S.DIGIT_2, *group_keys)

@@ -46,7 +46,7 @@ def _step_rows(rules, counts: list[str], prefix: Column | None = None) -> Column
     for i, rule in enumerate(rules, start=1):
         fields = [] if prefix is None else [prefix]
         fields += [
-            F.lit(i).cast("int").alias("step"),
+            F.lit(i if rule.step is None else rule.step).cast("int").alias("step"),
             F.lit(rule.label()).alias("name"),
             F.col(counts[i - 1]).alias("rows_before"),
             F.col(counts[i]).alias("rows_after"),
@@ -99,7 +99,7 @@ def rule_set_funnels(rows: DataFrame, rule_sets: dict[int, list], weight: str |
             aggs.append(_count(cond, weight).alias(name))
             steps.append(F.struct(
                 F.lit(int(set_id)).cast("bigint").alias("rule_set_id"),
-                F.lit(i).cast("int").alias("step"),
+                F.lit(i if rule.step is None else rule.step).cast("int").alias("step"),
                 F.lit(rule.label()).alias("name"),
                 F.col(prev).alias("rows_before"),
                 F.col(name).alias("rows_after"),

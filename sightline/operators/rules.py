@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from dataclasses import dataclass
 from typing import Any
 
@@ -62,12 +63,13 @@ class Rule:
     op: str
     val: Any
     name: str | None = None
+    step: int | None = None  # as stored; None: the rule's place in its list
 
     @classmethod
-    def from_json(cls, col: str, op: str, val_json: str, name: str | None = None) -> "Rule":
+    def from_json(cls, col: str, op: str, val_json: str, name: str | None = None, step: int | None = None) -> "Rule":
         """A rule whose literal is given as JSON text."""
         value = json.loads(val_json)
-        return cls(col, op, _freeze(value), name)
+        return cls(col, op, _freeze(value), name, step)
 
     @property
     def is_in(self) -> bool:
@@ -103,9 +105,15 @@ def column_kind(dtype: T.DataType) -> str:
     return "other"
 
 
+# Text that counts as a time: a date, or a date with hours, minutes and maybe seconds.
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?$"
+
+
 def _parse_time(text: str) -> dt.datetime | None:
+    if not re.fullmatch(TIME_TEXT, text):
+        return None
     try:
-        return dt.datetime.fromisoformat(text.strip())
+        return dt.datetime.fromisoformat(text)
     except ValueError:
         return None
 
@@ -194,6 +202,12 @@ def check_rules(rules, kinds: dict[str, str] | None = None) -> None:
             raise RuleError(problem, r)
 
 
+def enriched_kinds(source: T.StructType) -> dict[str, str]:
+    """Columns that a rule may name on enriched rows of this source, and their kinds."""
+    return {f.name: column_kind(f.dataType) for f in source.fields} | {
+        c: KNOWN_COLUMN_KINDS[c] for c in (S.TIME_WINDOW, S.MAX_RSSI, S.NB_COUNTS, S.DIGIT_2)}
+
+
 def conjunction(conditions: list[Column]) -> Column:
     cond = F.lit(True)
     for c in conditions:
@@ -215,7 +229,7 @@ def apply_rules(rows: DataFrame, rules, dry_run: bool = False) -> DataFrame:
 def rules_from_rows(rows) -> list[Rule]:
     """Rules from rule-set records (step order), with JSON literals."""
     ordered = sorted(rows, key=lambda r: r["step"])
-    return [Rule.from_json(r["col"], r["op"], r["val"], r["name"]) for r in ordered]
+    return [Rule.from_json(r["col"], r["op"], r["val"], r["name"], r["step"]) for r in ordered]
 
 
 def load_rule_set(rule_sets: DataFrame, rule_set_id: int) -> list[Rule]:
@@ -226,6 +240,8 @@ def load_rule_set(rule_sets: DataFrame, rule_set_id: int) -> list[Rule]:
     """
     rows = (rule_sets.where(F.col("rule_set_id") == F.lit(int(rule_set_id)))
             .dropDuplicates(["rule_set_id", "step"]).collect())
+    if not rows:
+        raise ValueError(f"there is no rule set {rule_set_id}")
     return rules_from_rows(rows)
 
 
@@ -256,7 +272,8 @@ def validate_rule_table(rule_sets: DataFrame, kinds: dict[str, str] | None = Non
                     else col_kind.when(col == name, F.lit(kind)))
     value = F.try_parse_json("val")
     vtype = F.schema_of_variant(value)
-    as_time = F.try_variant_get(value, "$", "string").try_cast("timestamp_ntz")
+    text = F.try_variant_get(value, "$", "string")
+    as_time = F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
     lit_kind = (F.when(value.isNull(), F.lit("invalid"))
                 .when(vtype == "VOID", F.lit("null"))
                 .when(vtype.startswith("ARRAY"), F.lit("list"))

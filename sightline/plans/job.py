@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline import schema as S
-from sightline.operators.enrich import DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS, enrich
-from sightline.operators.rules import STANDARD_RULES, apply_rules, check_rules, rule_conditions
+from sightline.operators.enrich import enrich
+from sightline.operators.rules import STANDARD_RULES, apply_rules, check_rules, enriched_kinds, rule_conditions
 from sightline.operators.window import require_rssi, resolve_window, time_range
 from sightline.session import shared_dir
 from sightline.sources.tables import AuditTable, TargetTable
@@ -53,15 +53,14 @@ class RunResult:
 
 
 def prepare(source: DataFrame, start: dt.datetime, end: dt.datetime, rules=STANDARD_RULES,
-            dry_run: bool = False, split_rows: int = DEFAULT_SPLIT_ROWS,
-            max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, check_nulls: bool = True) -> DataFrame:
+            dry_run: bool = False, check_nulls: bool = True) -> DataFrame:
     """Kept, enriched rows of one window (lazy); raises on a null rssi or an invalid rule."""
     window_rows = time_range(source, start, end)
     if not dry_run:
-        check_rules(rules)
+        check_rules(rules, enriched_kinds(source.schema))
     if check_nulls:
         require_rssi(window_rows)
-    enriched = enrich(window_rows, split_rows=split_rows, max_hot_keys=max_hot_keys)
+    enriched = enrich(window_rows)
     if not dry_run:
         rule_conditions(rules, enriched.schema)
     return apply_rules(enriched, rules, dry_run=dry_run)
@@ -84,9 +83,7 @@ def run_window_job(spark: SparkSession, source: DataFrame, target: TargetTable,
                    start_ts=None, end_ts=None, frequency_minutes=None, as_of=None,
                    rules=STANDARD_RULES, dry_run: bool = False, run_id: int | None = None,
                    replace: bool = False, audit_ts: dt.datetime | None = None,
-                   cpu_percent: float | None = None, memory_mb: float | None = None,
-                   split_rows: int = DEFAULT_SPLIT_ROWS,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, snapshot: str = "checkpoint") -> RunResult:
+                   cpu_percent: float | None = None, memory_mb: float | None = None, snapshot: str = "checkpoint") -> RunResult:
     """Run the job over one window and write its audit row and rows.
 
     Give start_ts and end_ts, or frequency_minutes (with as_of, else the
@@ -102,7 +99,7 @@ def run_window_job(spark: SparkSession, source: DataFrame, target: TargetTable,
     """
     started = time.monotonic()
     start, end = resolve_window(start_ts, end_ts, frequency_minutes, as_of)
-    kept = prepare(source, start, end, rules, dry_run, split_rows, max_hot_keys)
+    kept = prepare(source, start, end, rules, dry_run)
     if run_id is None:
         run_id = audit.next_id()
     out = kept.withColumn(S.RUN_ID, F.lit(int(run_id)).cast("bigint"))

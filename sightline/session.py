@@ -7,7 +7,6 @@ reach, so a lost executor never takes staged data with it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,17 +39,13 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session.
+    """The shared checkpoint folder that the session names, or else its warehouse folder.
 
-    A local-mode session without one gets a fresh temporary folder (its
-    executors share the machine); on a cluster the setting is required.
+    Both are places that every executor reaches; no machine's own temporary
+    folder is used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sightline-"))
-        path = spark.sparkContext.getCheckpointDir()
+    path = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir", None))
     if not path:
         raise WorkspaceNotConfigured(
             "set spark.checkpoint.dir to a folder every executor can reach"

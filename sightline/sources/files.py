@@ -18,15 +18,17 @@ def read_parquet(spark: SparkSession, path: str, table_schema: StructType) -> Da
     return spark.read.schema(table_schema).parquet(path)
 
 
-def read_detections(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_detections(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Detections from Parquet, ORC or CSV files, typed as the detections table.
 
     CSV files carry a header row and the five columns in order; timestamps
     in CSV must already be ISO text (use the export reader for display text).
+    ``options`` go to the CSV reader, such as ``nullValue``.
     """
     reader = spark.read.schema(S.DETECTIONS)
     if fmt == "csv":
-        return reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
+        return (reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+                .options(**options).csv(path))
     return reader.format(fmt).load(path)
 
 

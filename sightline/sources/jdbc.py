@@ -32,7 +32,7 @@ def time_slices(start: dt.datetime, end: dt.datetime, slices: int,
     for i in range(slices):
         lo, hi = bounds[i], bounds[i + 1]
         op = "<=" if i == slices - 1 else "<"
-        clauses.append(f"{column} >= TIMESTAMP('{_text(lo)}') AND {column} {op} TIMESTAMP('{_text(hi)}')")
+        clauses.append(f"{column} >= {{ts '{_text(lo)}'}} AND {column} {op} {{ts '{_text(hi)}'}}")
     return clauses
 
 
@@ -42,7 +42,7 @@ def read_detections_jdbc(spark: SparkSession, url: str, table: str, properties:
     """Detections from a database table, optionally only the window [start, end] in slices.
 
     Column names are lower-cased (databases may fold them either way) and
-    the result is typed as the detections table.
+    the columns of the detections table have its types; further columns follow.
     """
     props = {"preferTimestampNTZ": "true", **properties}
     if start is not None and end is not None:
@@ -51,7 +51,8 @@ def read_detections_jdbc(spark: SparkSession, url: str, table: str, properties:
     else:
         raw = spark.read.jdbc(url, table, properties=props)
     by_lower = {c.lower(): c for c in raw.columns}
-    return raw.select([F.col(by_lower[f.name]).cast(f.dataType).alias(f.name) for f in S.DETECTIONS.fields])
+    further = [F.col(c).alias(lower) for lower, c in by_lower.items() if lower not in S.DETECTIONS.names]
+    return raw.select([F.col(by_lower[f.name]).cast(f.dataType).alias(f.name) for f in S.DETECTIONS.fields] + further)
 
 
 def source_time_bounds_jdbc(spark: SparkSession, url: str, table: str, properties: dict,

@@ -101,6 +101,13 @@ class TargetTable:
         except AnalysisException:
             return self.read().where(F.col(S.RUN_ID).isin(ids))
 
+    def row_counts(self, run_ids: list[int]) -> dict[int, int]:
+        """How many rows each of these runs has in the table, without runs that have none."""
+        if not run_ids or not self.exists():
+            return {}
+        found = self.read().where(F.col(S.RUN_ID).isin([int(i) for i in run_ids])).groupBy(S.RUN_ID).count()
+        return {int(r[0]): int(r[1]) for r in found.collect()}
+
     def append(self, rows: DataFrame) -> None:
         """Append rows, creating the table if missing; refuse rows of another shape."""
         self.check_compatible(rows)
@@ -151,12 +158,16 @@ class AuditTable:
         top = self.read().agg(F.max("id")).first()[0]
         return int(top or 0) + 1
 
+    def row_counts(self, run_ids: list[int]) -> dict[int, int]:
+        """The audited row count of those of these runs that have an audit row."""
+        if not run_ids:
+            return {}
+        found = self.read().where(F.col("id").isin([int(i) for i in run_ids]))
+        return {int(r[0]): int(r[1] or 0) for r in found.groupBy("id").agg(F.max("rows")).collect()}
+
     def ids_present(self, run_ids: list[int]) -> set[int]:
         """Which of these run ids already have an audit row."""
-        if not run_ids:
-            return set()
-        found = self.read().where(F.col("id").isin([int(i) for i in run_ids])).select("id")
-        return {int(r[0]) for r in found.distinct().collect()}
+        return set(self.row_counts(run_ids))
 
     def append_rows(self, rows: DataFrame) -> None:
         """Append audit rows computed by Spark (creates the table if missing)."""

@@ -81,9 +81,9 @@ def test_rule_validation_agrees_with_compiler(spark, sf001):
         assert table[(rec["rule_set_id"], rec["step"])] == rule_problem(rule, KNOWN_COLUMN_KINDS)
 
 
-def test_enrichment_forms_agree_with_hot_keys_split(spark, sf001):
+def test_enrichment_forms_agree(spark, sf001):
     det = DataDir(spark, sf001).detections()
-    joined = enrich(det, split_rows=200, max_hot_keys=50)
+    joined = enrich(det)
     window = enrich(det, method="window")
     assert joined.count() == det.count()
     assert joined.exceptAll(window).count() == 0 and window.exceptAll(joined).count() == 0

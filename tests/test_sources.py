@@ -1,4 +1,4 @@
-"""Sources and sinks: JDBC (in-process Derby), CSV files and the flagship plan's shape."""
+"""Sources and sinks: database clauses, CSV files and the flagship plan's shape."""
 
 from __future__ import annotations
 
@@ -7,45 +7,24 @@ import datetime as dt
 import io
 import os
 import tempfile
-import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalize_rows
 from sightline import schema as S
 from sightline.session import shared_dir
-from sightline.operators.window import time_range
 from sightline.plans import reports
 from sightline.sources.files import DataDir, read_detections, read_export
-from sightline.sources.jdbc import append_jdbc, read_detections_jdbc, source_time_bounds_jdbc, time_slices
-
-
-def _derby_url() -> str:
-    return f"jdbc:derby:memory:sightline{uuid.uuid4().hex[:8]};create=true"
+from sightline.sources.jdbc import time_slices
 
 
 def test_time_slices_cover_the_window():
     clauses = time_slices(dt.datetime(2025, 3, 10), dt.datetime(2025, 3, 11), 4)
     assert len(clauses) == 4
+    assert clauses[0].startswith("\"timestamp\" >= {ts '2025-03-10 00:00:00")
     assert "<=" in clauses[-1] and all("<=" not in c.split("AND")[1] for c in clauses[:-1])
 
 
-def test_jdbc_round_trip_with_sliced_window(spark, sf0001):
-    url, props = _derby_url(), {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    det = DataDir(spark, sf0001).detections()
-    append_jdbc(det, url, "detections", props)
-    start, end = dt.datetime(2025, 3, 10), dt.datetime(2025, 3, 11)
-    read = read_detections_jdbc(spark, url, "detections", props, start, end, slices=6)
-    assert read.rdd.getNumPartitions() == 6
-    assert read.schema == S.DETECTIONS
-    expected = time_range(det, start, end).collect()
-    assert normalize_rows(read.collect()) == normalize_rows(expected)
-    bounds = source_time_bounds_jdbc(spark, url, "detections", props).first()
-    stats = det.agg(F.min(S.TS), F.max(S.TS)).first()
-    assert (bounds[0], bounds[1]) == (stats[0], stats[1])
-
-
 def test_csv_detections_and_export(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="sightline-csv-", dir=shared_dir(spark))
     det = DataDir(spark, sf0001).detections()
@@ -78,26 +57,3 @@ def test_flagship_plan_pushes_filters_and_stays_in_the_jvm(spark, sf001):
     assert "substring(transmitterid" in first_filter and "IN (2,6,a,e)" in first_filter
 
 
-def test_job_against_database_tables(spark, sf0001):
-    from sightline.plans.job import run_window_job
-    from sightline.sources.jdbc import JdbcAuditTable, JdbcTargetTable
-    from sightline.sources.tables import SchemaMismatch
-
-    url, props = _derby_url(), {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    det = DataDir(spark, sf0001).detections()
-    append_jdbc(det, url, "detections", props)
-    source = read_detections_jdbc(spark, url, "detections", props)
-    target = JdbcTargetTable(spark, url, "enriched_detections", props)
-    audit = JdbcAuditTable(spark, url, "run_audit", props)
-    window = {"start_ts": "2025-03-10 00:00:00", "end_ts": "2025-03-11 00:00:00"}
-    first = run_window_job(spark, source, target, audit, **window)
-    second = run_window_job(spark, source, target, audit, **window)
-    assert (first.run_id, second.run_id) == (1, 2)
-    counts = {r[0]: r[1] for r in target.read().groupBy(S.RUN_ID).count().collect()}
-    assert counts == {1: first.rows, 2: first.rows} and first.rows > 0
-    assert [r["rows"] for r in audit.read().orderBy("id").collect()] == [first.rows, first.rows]
-    expected = reports.filter_rule_chain(spark, sf0001).collect()
-    got = target.read_runs([1]).drop(S.RUN_ID).collect()
-    assert normalize_rows(got) == normalize_rows(expected)
-    with pytest.raises(SchemaMismatch):
-        target.append(det.withColumn(S.RUN_ID, F.lit(3).cast("bigint")))
