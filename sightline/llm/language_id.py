@@ -122,12 +122,13 @@ def identify_languages(rows: DataFrame, text: str = "text", declared: str = "lan
     scored = plain.withColumn(evidence, _text_evidence(rows, text, model))
     best = lambda values: F.element_at(names, F.array_position(values, F.array_max(values)).cast("int"))
     has_text = F.coalesce(F.col(text), F.lit("")).rlike(r"\p{L}")
-    seen = staged(scored.where(has_text).groupBy(site, suffix, code, best(F.col(evidence)).alias("language")).count(),
-                  "language-counts")
+    # Rows without text have no language here; their hosts still get a prior, that of the suffix.
+    by_text = F.when(has_text, best(F.col(evidence))).alias("language")
+    seen = staged(scored.groupBy(site, suffix, code, by_text).count(), "language-counts")
 
     def counts_by(*by: str) -> DataFrame:
         """(by, total, one count for each language), a row for each value of ``by``."""
-        return seen.groupBy(*by).agg(F.sum("count").alias("total"), F.array(*[
+        return seen.groupBy(*by).agg(F.sum(F.when(F.col("language").isNotNull(), F.col("count")).otherwise(0)).alias("total"), F.array(*[
             F.sum(F.when(F.col("language") == x, F.col("count")).otherwise(0)).cast("double")
             for x in languages]).alias("counts"))
 

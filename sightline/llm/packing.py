@@ -151,7 +151,11 @@ class _Bins:
 
 
 def cross(one: _Bins, other: _Bins, draw: np.random.Generator) -> _Bins:
-    """A child of two packings: well-filled sequences of the other, and the rest from the first."""
+    """A child of two packings: well-filled sequences of the other, and the rest from the first.
+
+    A few of the first one's sequences are also taken apart at random, so that
+    parents that are much alike still have new children.
+    """
     fills = np.array([other.lengths[items].sum() for items in other.items])
     order = np.argsort(-fills)[:max(1, len(fills) // 2)]
     taken = order[draw.random(len(order)) < 0.5]
@@ -162,11 +166,13 @@ def cross(one: _Bins, other: _Bins, draw: np.random.Generator) -> _Bins:
         held[other.items[b]] = True
     displaced = []
     for items in one.items:
-        if held[items].any():
+        if held[items].any() or draw.random() < 0.1:
             displaced += [i for i in items if not held[i]]
         else:
             child.add(list(items))
-    return child.best_fit(sorted(displaced, key=lambda i: -one.lengths[i]))
+    blur = draw.uniform(0.8, 1, len(displaced))
+    order = np.argsort(-one.lengths[displaced] * blur) if displaced else []
+    return child.best_fit([displaced[i] for i in order])
 
 
 def evolve(lengths: np.ndarray, parents: list[list[list[int]]], capacity: int, seed: int,
@@ -187,8 +193,10 @@ def evolve(lengths: np.ndarray, parents: list[list[list[int]]], capacity: int, s
     for _ in range(generations):
         if pool[0].cost()[0] <= least:
             break
-        one, other = draw.choice(len(pool), 2, replace=False)
-        pool = sorted([*pool, cross(pool[one], pool[other], draw)], key=_Bins.cost)[:population]
+        one, other = draw.choice(len(pool), 2)
+        child = cross(pool[one], pool[other], draw)
+        # Packings of equal cost are mostly the same one; the newest of them stays.
+        pool = sorted({p.cost(): p for p in [*pool, child]}.values(), key=_Bins.cost)[:population]
     return pool[0]
 
 

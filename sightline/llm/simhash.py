@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from sightline.llm.components import connected_components
 from sightline.llm.text import free_name, lower_ascii, split_words, staged
@@ -44,7 +45,7 @@ def add_simhash(df: DataFrame, text: str, name: str, shingle: int = 4) -> DataFr
             .withColumn(name, _majority_bits(hashes)).drop(words))
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def _majority_bits(hashes: pd.Series) -> pd.Series:
     def majority(own: np.ndarray) -> int:
         counts = np.zeros(BITS, dtype=np.int64)
