@@ -62,12 +62,20 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], prefix: st
     return cond
 
 
-def attach_metrics(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Every input row with its key's time_window, max_rssi and nb_counts appended."""
+def attach_metrics(rows: DataFrame, keys: list[str] | None = None, leave_out: DataFrame | None = None) -> DataFrame:
+    """Every input row with its key's time_window, max_rssi and nb_counts appended.
+
+    ``leave_out`` lists groups, by some of the keys, whose rows are to go. They are
+    taken from the metrics, so the rows themselves are not shuffled by group.
+    """
     keys = keys or [S.TRANSMITTER]
-    metrics = transmitter_metrics(rows, keys).select(
+    metrics = transmitter_metrics(rows, keys)
+    if leave_out is not None:
+        metrics = metrics.join(leave_out, leave_out.columns, "left_anti")
+    metrics = metrics.select(
         *[F.col(k).alias("__m_" + k) for k in keys], *[F.col(c).alias("__m_" + c) for c in S.METRIC_COLUMNS])
-    joined = rows.join(metrics, _null_safe_on(rows, metrics, keys, "__m_"), "left")
+    joined = rows.join(metrics, _null_safe_on(rows, metrics, keys, "__m_"),
+                       "left" if leave_out is None else "inner")
     return joined.select(*[rows[c] for c in rows.columns],
                          *[F.col("__m_" + c).alias(c) for c in S.METRIC_COLUMNS])
 
@@ -88,27 +96,20 @@ def attach_metrics_window(rows: DataFrame, keys: list[str] | None = None) -> Dat
     )
 
 
-def enrich(rows: DataFrame, group_keys: list[str] | None = None,
-           method: str = "join") -> DataFrame:
+def enrich(rows: DataFrame, group_keys: list[str] | None = None, leave_out: DataFrame | None = None) -> DataFrame:
     """Detections with rssi widened, metrics per transmitter (within group_keys) and digit_2.
 
     Output columns: the source columns in their order (rssi as bigint; any
     extra column is carried unchanged), then time_window, max_rssi,
     nb_counts, digit_2, then the group_keys (such as a period or run id).
-    ``method="join"`` aggregates and joins back (see ``attach_metrics``);
-    ``"window"`` uses one window over the key.
+    Groups listed in ``leave_out`` have no output rows.
     """
     group_keys = list(group_keys or [])
     source = [c for c in rows.columns if c not in group_keys]
     base = rows.select(*[F.col(c).cast("bigint").alias(c) if c == S.RSSI else F.col(c) for c in source],
                        *group_keys)
     keys = group_keys + [S.TRANSMITTER]
-    if method == "window":
-        with_metrics = attach_metrics_window(base, keys)
-    elif method == "join":
-        with_metrics = attach_metrics(base, keys)
-    else:
-        raise ValueError("method must be 'join' or 'window'")
+    with_metrics = attach_metrics(base, keys, leave_out)
     # digit_2 is added after the metrics so that a rule on it can move below the shuffle.
     out = with_metrics.withColumn(S.DIGIT_2, address_digit(S.TRANSMITTER))
     return out.select(*source, *S.METRIC_COLUMNS, S.DIGIT_2, *group_keys)

@@ -66,6 +66,20 @@ def normalize_detections(rows: DataFrame, strict: bool = True) -> DataFrame:
     return rows.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in rows.columns])
 
 
+def typed_source(rows: DataFrame) -> DataFrame:
+    """A job's source with its detection columns typed; columns of the right type stay untouched.
+
+    So a time window still reaches the scan of a typed source. An rssi that is
+    no number becomes null, on which a run stops before it writes; timestamp
+    text of another form fails.
+    """
+    right = {S.TRANSMITTER: ("string",), S.DECODINGS: ("int",), S.RECEIVER: ("string",), S.RSSI: ("int", "bigint"),
+             S.TS: ("timestamp_ntz",)}
+    typed = {S.RSSI: _rssi(rows, strict=False), S.TS: _timestamp(rows, strict=True)}
+    return rows.withColumns({c: typed.get(c, F.col(c).cast(types[0])) for c, types in right.items()
+                             if rows.schema[c].dataType.simpleString() not in types})
+
+
 def stamp_run_id(rows: DataFrame, run_id: int | None) -> DataFrame:
     """Add or replace watchdog_id on every row; a missing id is an error."""
     if run_id is None:

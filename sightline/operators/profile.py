@@ -165,6 +165,23 @@ def duplicate_runs(target: DataFrame) -> DataFrame:
             .select("run_id", "duplicate_of", F.col("rows").cast("bigint").alias("rows")))
 
 
+def run_trust(target: DataFrame, audit: DataFrame) -> DataFrame:
+    """(run_id, verdict) for every run in the target, each loaded window being trusted once.
+
+    unaudited: no audit row; incomplete: not the audited number of rows; repeated: the
+    same rows as a complete run with a smaller id; trusted: the rest.
+    """
+    loaded = target.groupBy(F.col(S.RUN_ID).alias("run_id")).agg(F.count("*").alias("loaded"))
+    audited = audit.groupBy(F.col("id").alias("run_id")).agg(F.collect_set("rows").alias("audited"))
+    runs = loaded.join(audited, "run_id", "left")
+    complete = F.array_contains("audited", F.col("loaded"))
+    whole = target.join(runs.where(complete).select(F.col("run_id").alias(S.RUN_ID)), S.RUN_ID, "left_semi")
+    repeats = duplicate_runs(whole).select("run_id", F.lit(True).alias("repeats"))
+    verdict = (F.when(F.col("audited").isNull(), "unaudited").when(~complete, "incomplete")
+               .when(F.col("repeats"), "repeated").otherwise("trusted"))
+    return runs.join(repeats, "run_id", "left").select("run_id", verdict.alias("verdict"))
+
+
 # rssi value receivers report when the signal strength is not available.
 RSSI_NOT_AVAILABLE = 127
 

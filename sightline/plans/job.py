@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from sightline import schema as S
 from sightline.operators.enrich import enrich
+from sightline.operators.normalize import typed_source
 from sightline.operators.rules import STANDARD_RULES, apply_rules, check_rules, enriched_kinds, rule_conditions
 from sightline.operators.window import require_rssi, resolve_window, time_range
 from sightline.session import shared_dir
@@ -55,6 +56,7 @@ class RunResult:
 def prepare(source: DataFrame, start: dt.datetime, end: dt.datetime, rules=STANDARD_RULES,
             dry_run: bool = False, check_nulls: bool = True) -> DataFrame:
     """Kept, enriched rows of one window (lazy); raises on a null rssi or an invalid rule."""
+    source = typed_source(source)
     window_rows = time_range(source, start, end)
     if not dry_run:
         check_rules(rules, enriched_kinds(source.schema))

@@ -18,7 +18,7 @@ from sightline.functions.text import (
     timestamp_text_malformed,
 )
 from sightline.functions.address import address_digit as address_digit_column
-from sightline.operators import profile, sketches
+from sightline.operators import movement, profile, sketches
 from sightline.operators.enrich import enrich, key_level, transmitter_metrics as _metrics
 from sightline.operators.funnel import rule_funnel as _funnel
 from sightline.operators.funnel import rule_set_funnels, transmitter_level
@@ -275,10 +275,22 @@ def rule_funnel_by_period(spark: SparkSession, data_dir: str, period_minutes: in
     return periods.funnel_by_period(DataDir(spark, data_dir).detections(), period_minutes)
 
 
-def etl_by_period(spark: SparkSession, data_dir: str, period_minutes: int = 60) -> DataFrame:
-    """Every period of history enriched and filtered as its own run (kept rows)."""
-    result = periods.etl_by_period(DataDir(spark, data_dir).detections(), period_minutes)
-    return result.kept
+def rule_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and transmitters that hourly runs over all history would keep under other thresholds."""
+    return periods.threshold_grid(DataDir(spark, data_dir).detections())
+
+
+# ------------------------------------------------------------------ movement
+
+
+def transmitter_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each transmitter's separate visits, split at silences of more than gap_minutes."""
+    return movement.transmitter_visits(DataDir(spark, data_dir).detections(), gap_minutes)
+
+
+def receiver_handovers(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """How often transmitters moved from one receiver to another."""
+    return movement.receiver_handovers(DataDir(spark, data_dir).detections(), gap_minutes)
 
 
 # ------------------------------------------------------------------ text export

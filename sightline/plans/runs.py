@@ -10,13 +10,16 @@ tables, and the returned DataFrame reads its output back from there.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline import schema as S
-from sightline.operators.rules import STANDARD_RULES, load_rule_set
+from sightline.functions.timecols import period_start
+from sightline.operators.profile import run_trust
+from sightline.operators.rules import STANDARD_RULES, Rule, load_rule_set
 from sightline.operators.window import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
 from sightline.plans import periods
 from sightline.plans.ingest import ingest_export
@@ -26,6 +29,12 @@ from sightline.sources.files import DataDir, read_parquet
 from sightline.sources.tables import AuditTable, TargetTable
 
 
+log = logging.getLogger(__name__)
+
+#: The standard rules with one on a column that only the newer feed has.
+FEED_RULES = (*STANDARD_RULES, Rule("snr", ">", 10))
+
+
 @dataclass
 class Workspace:
     folder: str
@@ -139,6 +148,49 @@ def ingest_detection_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, result.accepted_path, S.DETECTIONS)
 
 
+def etl_gateway_feed_window(spark: SparkSession, data_dir: str, start_ts=DEFAULT_START, end_ts=DEFAULT_END,
+                            run_id: int | None = None) -> DataFrame:
+    """The job on the newer feed, whose types differ and whose further columns the target keeps."""
+    _, result = _run(spark, data_dir, "gateway-feed", source=DataDir(spark, data_dir).gateway_feed(),
+                     start_ts=start_ts, end_ts=end_ts, run_id=run_id, rules=FEED_RULES)
+    return result.loaded()
+
+
+def reload_late_hours(spark: SparkSession, data_dir: str, loaded_at="2025-03-15 00:00:00",
+                      as_of="2025-03-16 00:00:00") -> DataFrame:
+    """Recompute the hours that new deliveries touch, late rows included; returns their rows."""
+    ws = open_workspace(spark, data_dir, "late-hours")
+    periods.reload_touched_hours(ws.data.gateway_feed(), ws.target, ws.audit, ws.audit.next_id() - 1, loaded_at, as_of)
+    return ws.target.read().drop(S.RUN_ID).withColumn(S.PERIOD_START, period_start(S.TS, 60))
+
+
+def etl_by_period(spark: SparkSession, data_dir: str, period_minutes: int = 60) -> DataFrame:
+    """Every period of history enriched and filtered as its own run; returns the kept rows.
+
+    Periods left out for a null rssi are written to a table of their own, which the log names.
+    """
+    folder = new_run_folder(spark, "by-period")
+    result = periods.etl_by_period(DataDir(spark, data_dir).detections(), period_minutes)
+    result.blocked.write.parquet(f"{folder}/left_out_periods")
+    log.info("periods left out for a null rssi: %s", f"{folder}/left_out_periods")
+    return result.kept
+
+
+def publish_trusted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target without partial, unaudited and repeated runs, as a table of its own.
+
+    The verdict on every run is written beside it.
+    """
+    data, folder = DataDir(spark, data_dir), new_run_folder(spark, "trusted-runs")
+    target = data.enriched_detections()
+    run_trust(target, data.run_audit()).write.parquet(f"{folder}/run_verdicts")
+    verdicts = spark.read.parquet(f"{folder}/run_verdicts")
+    trusted = verdicts.where("verdict = 'trusted'").select(F.col("run_id").alias(S.RUN_ID))
+    published = TargetTable(spark, f"{folder}/enriched_detections")
+    published.append(target.join(trusted, S.RUN_ID, "left_semi").select(*target.columns))
+    return published.read()
+
+
 def backfill_hourly_runs(spark: SparkSession, data_dir: str, from_ts="2025-03-01 00:00:00",
                          to_ts="2025-03-31 00:00:00", base_run_id: int | None = None) -> DataFrame:
     """One audited run per hour of a range, in one pass; returns the rows appended."""

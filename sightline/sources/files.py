@@ -70,6 +70,10 @@ class DataDir:
     def rule_sets(self) -> DataFrame:
         return read_parquet(self.spark, self.path("rule_sets"), S.RULE_SETS)
 
+    def gateway_feed(self) -> DataFrame:
+        """The newer feed, with whatever columns it has."""
+        return self.spark.read.parquet(self.path("gateway_feed"))
+
     def events(self) -> DataFrame:
         return read_parquet(self.spark, self.path("events"), S.EVENTS)
 

@@ -70,7 +70,7 @@ def normalize_rows(rows) -> list[tuple]:
 
 
 def duckdb_rows(table_dir: str, sql: str, tables=("detections", "detection_export", "enriched_detections",
-                                                   "run_audit", "rule_sets", "events")):
+                                                   "run_audit", "rule_sets", "events", "gateway_feed")):
     import duckdb
 
     con = duckdb.connect()

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from conftest import duckdb_rows, normalize_rows
 from sightline import schema as S
 from sightline.operators import profile, sketches
-from sightline.operators.enrich import enrich
+from sightline.functions.address import address_digit
+from sightline.operators.enrich import attach_metrics_window, enrich
 from sightline.operators.rules import Rule, rule_problem, KNOWN_COLUMN_KINDS, rules_from_rows, validate_rule_table
 from sightline.plans import reports
 from sightline.plans.sql import available, reference_sql
@@ -81,10 +82,15 @@ def test_rule_validation_agrees_with_compiler(spark, sf001):
         assert table[(rec["rule_set_id"], rec["step"])] == rule_problem(rule, KNOWN_COLUMN_KINDS)
 
 
+def _enriched_by_window(rows):
+    widened = rows.withColumn(S.RSSI, F.col(S.RSSI).cast("bigint"))
+    return attach_metrics_window(widened).withColumn(S.DIGIT_2, address_digit(S.TRANSMITTER))
+
+
 def test_enrichment_forms_agree(spark, sf001):
     det = DataDir(spark, sf001).detections()
     joined = enrich(det)
-    window = enrich(det, method="window")
+    window = _enriched_by_window(det)
     assert joined.count() == det.count()
     assert joined.exceptAll(window).count() == 0 and window.exceptAll(joined).count() == 0
 
@@ -165,5 +171,5 @@ def test_enrichment_without_room_to_broadcast(spark, sf001):
         auto = enrich(det).collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    window = enrich(det, method="window").collect()
+    window = _enriched_by_window(det).collect()
     assert normalize_rows(auto) == normalize_rows(window)
