@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sightline import schema as S
@@ -90,12 +89,10 @@ class IngestResult:
 def ingest_export(spark: SparkSession, text_rows: DataFrame, accepted_path: str,
                   quarantine_path: str, mode: str = "append") -> IngestResult:
     """Write typed rows to accepted_path and rejected rows, with reasons, to quarantine_path."""
-    validated = validate_export(text_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = validated.agg(F.count_if(F.col(REASON).isNull()).alias("ok"),
-                               F.count_if(F.col(REASON).isNotNull()).alias("bad")).first()
-        accepted_rows(validated).write.mode(mode).parquet(accepted_path)
-        rejected_rows(validated).write.mode(mode).parquet(quarantine_path)
-    finally:
-        validated.unpersist()
-    return IngestResult(accepted_path, quarantine_path, int(counts["ok"]), int(counts["bad"]))
+    validated = validate_export(text_rows)
+    counts = []
+    for rows, path in ((accepted_rows(validated), accepted_path), (rejected_rows(validated), quarantine_path)):
+        written = Observation()
+        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+        counts.append(int(written.get["rows"]))
+    return IngestResult(accepted_path, quarantine_path, *counts)

@@ -1,10 +1,11 @@
 """Jobs that write: each takes (spark, data_dir, ...) and returns what it wrote.
 
 The deployment folder is read-only input, so each call opens a workspace: a
-fresh folder under the cluster's shared checkpoint folder holding writable
-copies of the audit table (and, where the job's output is the whole target,
-of the target).  The job then runs exactly as it would against production
-tables, and the returned DataFrame reads its output back from there.
+fresh folder under the cluster's shared checkpoint folder holding a writable
+copy of the audit table and, where the job adds to an existing target, a target
+with its columns but not its rows.  The job then runs exactly as it would
+against production tables, and the returned DataFrame reads its output back
+from there, together with the rows that the job left alone.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def open_workspace(spark: SparkSession, data_dir: str, label: str, with_target:
     if with_audit:
         audit.seed_from(data.run_audit())
     if with_target:
-        target.append(data.enriched_detections())
+        target.append(data.enriched_detections().limit(0))
     return Workspace(folder, target, audit, data)
 
 
@@ -119,17 +120,18 @@ def etl_rerun_run(spark: SparkSession, data_dir: str, run_id: int | None = None,
     ws = open_workspace(spark, data_dir, "rerun", with_target=True)
     if run_id is None:
         run_id = ws.audit.next_id() - 1
-    run_window_job(spark, ws.data.detections(), ws.target, ws.audit, start_ts=start_ts,
-                   end_ts=end_ts, run_id=run_id, replace=True)
-    return ws.target.read()
+    result = run_window_job(spark, ws.data.detections(), ws.target, ws.audit, start_ts=start_ts,
+                            end_ts=end_ts, run_id=run_id, replace=True)
+    others = ws.data.enriched_detections().where(~F.col(S.RUN_ID).eqNullSafe(F.lit(run_id)))
+    return others.unionByName(result.loaded())
 
 
 def append_target_rows(spark: SparkSession, data_dir: str, start_ts=DEFAULT_START, end_ts=DEFAULT_END,
                        run_id: int | None = None) -> DataFrame:
-    """Append one standard run to (a copy of) the existing target; returns the whole target."""
-    ws, _ = _run(spark, data_dir, "append-target", with_target=True, start_ts=start_ts,
-                 end_ts=end_ts, run_id=run_id)
-    return ws.target.read()
+    """Append one standard run to the existing target; returns the whole target."""
+    ws, result = _run(spark, data_dir, "append-target", with_target=True, start_ts=start_ts,
+                      end_ts=end_ts, run_id=run_id)
+    return ws.data.enriched_detections().unionByName(result.loaded())
 
 
 def append_run_audit(spark: SparkSession, data_dir: str, as_of=dt.datetime(2025, 3, 11, 0, 0, 7, 500000),
