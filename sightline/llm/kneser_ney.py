@@ -1,18 +1,22 @@
-"""Interpolated modified Kneser-Ney language model of word pairs.
+"""Interpolated modified Kneser-Ney language model of three words in a row.
 
-Learning counts words and pairs of neighbouring words over the whole corpus in
-Spark. The model is a folder of flat files: word hashes in order, with counts
-beside them, and pair keys in order, with their counts. Scoring tasks map the
+Learning counts words and triples of neighbouring words over the whole corpus in
+Spark; how many different words stand before each pair follows from the triples.
+The model is a folder of flat files: word hashes in order, with counts beside
+them; pair keys in order, with theirs; and the contexts, which are the first two
+words of triples, each with the words that follow it. Scoring tasks map the
 files into memory, so all workers of a machine share one copy and read only
 the parts they look up.
 
 Tokens are a text's words with A-Z in lower case, then one end mark; the end
-mark also stands before the first word. The probability of a word after another
-is its discounted count plus the freed share times its lower-order probability,
-which rests on how many different words it follows. What is left there goes to
-all words alike, one of which stands for every unknown word, so the
-probabilities after any word sum to 1. Null and empty texts have the end mark
-only.
+mark also stands before the first word, which has no other context. The
+probability of a word after two others is its discounted count plus the freed
+share times its probability after the nearer one. That rests on how many
+different words stand before the pair, or on plain counts at the start of a
+text, and gives its own freed share to the word alone, which rests on how many
+different words it follows. What is left there goes to all words alike, one of
+which stands for every unknown word, so the probabilities after any words sum
+to 1. Null and empty texts have the end mark only.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ END = 0
 #: Spreads pair keys evenly over 64 bits; being odd, it can be undone.
 SPREAD = 0x9E3779B97F4A7C15
 UNDO = pow(SPREAD, -1, 2**64)
-#: Words and pairs in one file of the model, about.
+#: Words in one file of the model, about; files of pairs and triples hold up to twice as many.
 PART = 2_000_000
 #: Tokens that a task looks at together.
 CHUNK = 1_000_000
@@ -90,6 +94,23 @@ def _search(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, known[at] == wanted
 
 
+def _search_ranges(known: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value in its own range of the known ones, and whether it is there.
+
+    Each range, from ``low`` to before ``high``, is sorted in itself and not empty.
+    """
+    ends, low, high = high, low.copy(), high.copy()
+    left = np.arange(len(wanted))
+    while len(left):
+        middle = (low[left] + high[left]) // 2
+        below = known[middle] < wanted[left]
+        low[left[below]], high[left[~below]] = middle[below] + 1, middle[~below]
+        left = left[low[left] < high[left]]
+    at = np.minimum(low, ends - 1)
+    return at, known[at] == wanted
+
+
 @dataclass(frozen=True)
 class WordIndex:
     """Files of sorted word hashes; a word's number is its place in all of them."""
@@ -111,6 +132,16 @@ def _mapped(path: str, dtype: type) -> np.ndarray:
     return map_array(path, dtype)
 
 
+@dataclass(frozen=True)
+class ContextFiles:
+    """One part's contexts, in order, and the triples that they begin."""
+
+    keys: str
+    facts: str
+    words: str
+    counts: str
+
+
 @dataclass(frozen=True)
 class Model:
     """A learned model: its totals and the paths of its files."""
@@ -121,10 +152,12 @@ class Model:
     free: float
     word_discounts: Discounts
     pair_discounts: Discounts
+    triple_discounts: Discounts
     index: WordIndex
     facts: tuple[str, ...]
     pair_keys: tuple[str, ...]
     pair_counts: tuple[str, ...]
+    contexts: tuple[ContextFiles | None, ...]
 
     def _facts(self, numbers: np.ndarray) -> np.ndarray:
         """FACTS of each word number, zeros for -1. The numbers other than -1 must be sorted."""
@@ -144,6 +177,27 @@ class Model:
                 counts[own] = np.where(there, _mapped(self.pair_counts[part], np.uint32)[at], 0)
         return counts
 
+    def _triples(self, keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Discounted share of each word after its context, and the share that the context frees.
+
+        The context keys must be sorted. Unknown contexts free everything.
+        """
+        direct, freed, d = np.zeros(len(keys)), np.ones(len(keys)), self.triple_discounts
+        for part, own in _by_part(keys, len(self.contexts)):
+            files = self.contexts[part]
+            if files is None:
+                continue
+            at, there = _search(_mapped(files.keys, np.uint64), keys[own])
+            own, at = np.arange(own.start, own.stop)[there], at[there]
+            facts = _mapped(files.facts, np.uint32).reshape(-1, len(CONTEXT_FACTS))
+            start, total, once, twice = facts[at].astype(np.int64).T
+            end = facts[at + 1, 0].astype(np.int64)
+            freed[own] = (d.one * once + d.two * twice + d.more * (end - start - once - twice)) / total
+            place, found = _search_ranges(_mapped(files.words, np.uint32), start, end, words[own])
+            count = np.where(found, _mapped(files.counts, np.uint32)[place], 0).astype(np.int64)
+            direct[own] = (count - d.of_counts(count)) / total
+        return direct, freed
+
     def score(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: whether it is known, log10 of its add-one estimate, log10 of its probability.
 
@@ -151,25 +205,40 @@ class Model:
         """
         distinct, place = np.unique(hashes.view(np.uint64), return_inverse=True)
         numbers = self.index.numbers(distinct)
-        count, once, twice, often, follows = self._facts(numbers).T
+        count, begun, once, twice, often, follows = self._facts(numbers).T
         base = np.log10((count + 1) / (self.tokens + self.words + 1))
         lower = ((follows - self.word_discounts.of_counts(follows)) / max(self.pairs, 1)
                  + self.free / (self.words + 1))
         d = self.pair_discounts
-        freed = np.where(count > 0, (d.one * once + d.two * twice + d.more * often) / np.maximum(count, 1), 1.0)
+        freed = np.where(begun > 0, (d.one * once + d.two * twice + d.more * often) / np.maximum(begun, 1), 1.0)
         end = np.searchsorted(distinct, np.uint64(END))
-        before = np.concatenate([[end], place[:-1]])
-        known = np.flatnonzero((numbers[before] >= 0) & (numbers[place] >= 0))
-        keys = pair_keys(numbers[before[known]], numbers[place[known]])
+        first, second = _two_before(place, end)
+        known = np.flatnonzero((numbers[second] >= 0) & (numbers[place] >= 0))
+        keys = pair_keys(numbers[second[known]], numbers[place[known]])
         order = np.argsort(keys)
         pair = np.zeros(len(place), dtype=np.int64)
         pair[known[order]] = self._pair_counts(keys[order])
-        direct = (pair - d.of_counts(pair)) / np.maximum(count[before], 1)
-        return count[place] > 0, base[place], np.log10(direct + freed[before] * lower[place])
+        chance = (pair - d.of_counts(pair)) / np.maximum(begun[second], 1) + freed[second] * lower[place]
+        known = np.flatnonzero((second != end) & (numbers[first] >= 0) & (numbers[second] >= 0))
+        keys = pair_keys(numbers[first[known]], numbers[second[known]])
+        order = np.argsort(keys)
+        known = known[order]
+        direct, left = self._triples(keys[order], numbers[place[known]])
+        chance[known] = direct + left * chance[known]
+        return count[place] > 0, base[place], np.log10(chance)
+
 
+#: Per word: its count; the different words before the pairs it begins, in all; the pairs it begins
+#: that have one such word, two, more; the words it follows.
+FACTS = ("count", "begun", "once", "twice", "often", "follows")
+#: Per context: where its words start in the file; its count; the triples it begins that occur once, twice.
+CONTEXT_FACTS = ("start", "total", "once", "twice")
 
-#: Per word: its count; the pairs it begins that occur once, twice, more often; the words it follows.
-FACTS = ("count", "once", "twice", "often", "follows")
+
+def _two_before(tokens: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The last but one and the last token before each, of whole texts; end marks before a text."""
+    second = np.concatenate([[end], tokens[:-1]])
+    return np.where(second == end, end, np.concatenate([[end], second[:-1]])), second
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -187,16 +256,23 @@ def _whole_texts(tokens: pa.ListArray) -> Iterator[tuple[int, int, np.ndarray]]:
         start = stop
 
 
-def _count_pairs(index: WordIndex, parts: int):
-    """Pair keys with their counts in this task's texts, as one row of bytes for each part."""
+def _add_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct triples in order: contexts, how many triples each begins, their words and counts."""
+    distinct, place = np.unique(contexts, return_inverse=True)
+    keys, counts = _sums(place.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64), counts)
+    sizes = np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=len(distinct)).astype(np.uint32)
+    return distinct, sizes, keys.astype(np.uint32), counts
+
+
+def _count_triples(index: WordIndex, parts: int):
+    """Triples with their counts in this task's texts, as one row of bytes for each part."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for _, _, hashes in _whole_texts(batch.column(0)):
                 distinct, place = np.unique(hashes.view(np.uint64), return_inverse=True)
                 numbers = index.numbers(distinct)[place]
-                end = numbers[-1]  # every text ends with the end mark
-                held.append(pair_keys(np.concatenate([[end], numbers[:-1]]), numbers))
+                held.append((pair_keys(*_two_before(numbers, numbers[-1])), numbers))  # every text ends with the end mark
                 size += len(numbers)
                 if size >= 4 * CHUNK:
                     yield packed(held)
@@ -204,27 +280,83 @@ def _count_pairs(index: WordIndex, parts: int):
         if held:
             yield packed(held)
 
-    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        rows = [(part, keys[own].tobytes(), counts[own].astype(np.uint32).tobytes())
-                for part, own in _by_part(keys, parts)]
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        contexts, words = (np.concatenate(x) for x in zip(*held))
+        contexts, sizes, words, counts = _add_up(contexts, words, np.ones(len(words), np.uint32))
+        starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        rows = []
+        for part, own in _by_part(contexts, parts):
+            inside = slice(starts[own.start], starts[own.stop])
+            rows.append((part, *[x.tobytes() for x in (contexts[own], sizes[own], words[inside], counts[inside])]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-            ["part", "keys", "counts"])
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))],
+            ["part", "contexts", "sizes", "words", "counts"])
 
     return count
 
 
+def _merge_triples(folder: str, end: int):
+    """Adds up one part's triples over all tasks and writes its files. ``end`` is the end mark's number."""
+    def merge(group: pa.Table) -> pa.Table:
+        part = group.column("part")[0].as_py()
+        contexts, sizes, words, counts = (
+            np.concatenate([np.frombuffer(b.as_buffer(), t) for b in group.column(c)])
+            for c, t in (("contexts", np.uint64), ("sizes", np.uint32), ("words", np.uint32), ("counts", np.uint32)))
+        contexts, sizes, words, counts = _add_up(np.repeat(contexts, sizes), words, counts)
+        starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        facts = np.zeros((len(starts), len(CONTEXT_FACTS)), dtype=np.uint32)  # the last row only says where the words end
+        facts[:, 0] = starts
+        for k, values in enumerate((counts, counts == 1, counts == 2), 1):
+            facts[:-1, k] = np.add.reduceat(values, starts[:-1], dtype=np.uint32)
+        # First words of texts are scored as pairs, so their triples say nothing of the discounts.
+        inner = np.repeat(contexts != pair_keys(np.array([end]), np.array([end])), sizes)
+        few = np.bincount(np.minimum(counts[inner], 5), minlength=6)
+        return pa.table({
+            "part": pa.array([part], pa.int32()),
+            **{name: [write_array(folder, f"context-{name}-{part}", values)] for name, values in (
+                ("keys", contexts), ("facts", facts), ("words", words), ("counts", counts))},
+            "few": pa.array([few[1:5].tolist()], pa.list_(pa.int64()))})
+
+    return merge
+
+
+def _count_words_before(end: int, parts: int):
+    """From context files: for each pair that ends a triple, how many different words stand before it.
+
+    At the start of a text only the end mark can, so such pairs have their plain counts.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                contexts = map_array(row["keys"], np.uint64) * np.uint64(UNDO)
+                sizes = np.diff(map_array(row["facts"], np.uint32).reshape(-1, len(CONTEXT_FACTS))[:, 0])
+                second = np.repeat(contexts & np.uint64(2**32 - 1), sizes)
+                keys = pair_keys(second, map_array(row["words"], np.uint32))
+                values = np.where(second == end, map_array(row["counts"], np.uint32), 1).astype(np.uint32)
+                keys, values = _sums(keys, values)
+                rows = [(part, keys[own].tobytes(), values[own].tobytes()) for part, own in _by_part(keys, parts)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                    ["part", "keys", "counts"])
+
+    return count
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with the sum of its counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.uint32)
+
+
 def _merge_pairs(folder: str):
-    """Adds up one part's pairs over all tasks and writes its two files."""
+    """Adds up one part's pairs over all files of triples and writes its two files."""
     def merge(group: pa.Table) -> pa.Table:
         part = group.column("part")[0].as_py()
         keys = np.concatenate([np.frombuffer(b.as_buffer(), np.uint64) for b in group.column("keys")])
         counts = np.concatenate([np.frombuffer(b.as_buffer(), np.uint32) for b in group.column("counts")])
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, counts = keys[starts], np.add.reduceat(counts, starts, dtype=np.uint32)
+        keys, counts = _sums(keys, counts)
         few = np.bincount(np.minimum(counts, 5), minlength=6)
         return pa.table({
             "part": pa.array([part], pa.int32()), "keys": [write_array(folder, f"pair-keys-{part}", keys)],
@@ -235,14 +367,15 @@ def _merge_pairs(folder: str):
 
 
 def _pair_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From pair files: for each word, the pairs that it begins, by count, and the words that it follows."""
+    """From pair files: FACTS of each word but its count."""
     for batch in batches:
         for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
             pairs, counts = map_array(keys, np.uint64) * np.uint64(UNDO), map_array(counts, np.uint32)
             first, second = pairs >> np.uint64(32), pairs & np.uint64(2**32 - 1)
             ids, place = np.unique(np.concatenate([first, second]), return_inverse=True)
             begins, follows = place[:len(first)], place[len(first):]
-            columns = [np.bincount(begins[own], minlength=len(ids)) for own in (counts == 1, counts == 2, counts > 2)]
+            columns = [np.bincount(begins, counts, len(ids))]
+            columns += [np.bincount(begins[own], minlength=len(ids)) for own in (counts == 1, counts == 2, counts > 2)]
             columns.append(np.bincount(follows, minlength=len(ids)))
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (ids, *columns)],
                                              ["id", *FACTS[1:]])
@@ -271,7 +404,7 @@ def _number_words(documents: DataFrame) -> tuple[DataFrame, list[int]]:
     sizes = dict(words.groupBy("part").count().collect())
     firsts = [sum(sizes.get(k, 0) for k in range(part)) for part in range(parts)]
     if firsts[-1] + sizes.get(parts - 1, 0) > 2**32:
-        raise ValueError("word pairs are numbered for at most 2**32 different words")
+        raise ValueError("words are numbered for at most 2**32 different words")
     order = Window.partitionBy("part").orderBy(F.col("hash").bitwiseXOR(F.lit(-(2**63))))
     first = F.element_at(F.array(*[F.lit(f).cast("long") for f in firsts]), F.col("part") + 1)
     return staged(words.withColumn("id", first + F.row_number().over(order) - 1), "numbered-words"), firsts
@@ -292,7 +425,17 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
 
     index = WordIndex(word_files(words, "hashes", ("hash",)), tuple(firsts))
     parts = max(1, -(-total // (2 * PART)))
-    counted = documents.mapInArrow(_count_pairs(index, parts), "part int, keys binary, counts binary")
+    end = int(index.numbers(np.array([END], np.uint64))[0])  # -1 without texts
+    counted = documents.mapInArrow(
+        _count_triples(index, parts), "part int, contexts binary, sizes binary, words binary, counts binary")
+    triples = counted.groupBy("part").applyInArrow(
+        _merge_triples(folder, end),
+        "part int, keys string, facts string, words string, counts string, few array<long>").collect()
+    contexts = {r.part: ContextFiles(r["keys"], r["facts"], r["words"], r["counts"]) for r in triples}
+    named = spark.createDataFrame([(c.keys, c.facts, c.words, c.counts) for c in contexts.values()],
+                                  "keys string, facts string, words string, counts string")
+    counted = named.repartition(max(1, len(contexts))).mapInArrow(
+        _count_words_before(end, parts), "part int, keys binary, counts binary")
     files = counted.groupBy("part").applyInArrow(
         _merge_pairs(folder), "part int, keys string, counts string, few array<long>").collect()
     paths = {r.part: (r.keys, r.counts) for r in files}
@@ -301,7 +444,7 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
 
     named = spark.createDataFrame([(r.keys, r.counts) for r in files], "keys string, counts string")
     begun = (named.repartition(max(1, len(files))).mapInArrow(
-        _pair_facts, "id long, once long, twice long, often long, follows long")
+        _pair_facts, "id long, begun long, once long, twice long, often long, follows long")
         .groupBy("id").agg(*[F.sum(c).alias(c) for c in FACTS[1:]]))
     facts = staged(words.join(begun, "id", "left").na.fill(0, list(FACTS[1:])), "word-facts")
     follows = dict(facts.groupBy(F.least("follows", F.lit(5)).alias("follows")).count().collect())
@@ -310,9 +453,12 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
     freed = d.one * follows.get(1, 0) + d.two * follows.get(2, 0) + d.more * more
     return Model(
         tokens=total, words=distinct, pairs=pairs, free=freed / pairs if pairs else 1.0,
-        word_discounts=d, pair_discounts=Discounts.of(*few), index=index, facts=word_files(facts, "facts", FACTS),
+        word_discounts=d, pair_discounts=Discounts.of(*few),
+        triple_discounts=Discounts.of(*(sum(r.few[k] for r in triples) for k in range(4))), index=index,
+        facts=word_files(facts, "facts", FACTS),
         pair_keys=tuple(paths.get(k, (empty, empty))[0] for k in range(parts)),
-        pair_counts=tuple(paths.get(k, (empty, empty))[1] for k in range(parts)))
+        pair_counts=tuple(paths.get(k, (empty, empty))[1] for k in range(parts)),
+        contexts=tuple(contexts.get(k) for k in range(parts)))
 
 
 def score_texts(df: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -129,6 +129,40 @@ def test_language_model_is_a_distribution(spark, odd, empty):
     assert kneser_ney.score_texts(odd, kneser_ney.learn(empty)).count() == odd.count()
 
 
+def test_language_model_matches_a_plain_version_of_three_words(spark):
+    draw = np.random.default_rng(7)
+    texts = [" ".join(draw.choice(list("aabbcde"), draw.integers(0, 9))) for _ in range(60)]
+    model = kneser_ney.learn(spark.createDataFrame([(t,) for t in texts], "text string"))
+    in_threes = lambda t: list(zip(["", "", *t], ["", *t], [*t, ""]))
+    triples = Counter(x for t in texts for x in in_threes(t.split()))
+    pairs = Counter()
+    for (a, b, c), n in triples.items():
+        pairs[b, c] += 1 if b else n
+    words = Counter(c for _, c in pairs)
+
+    def share(counts, context, word, discounts):
+        """Discounted share of a word after a context, and what the context frees."""
+        own = {k[-1]: n for k, n in counts.items() if k[:-1] == context}
+        taken = {w: discounts.of_counts(np.array([n]))[0] for w, n in own.items()}
+        total = sum(own.values())
+        return ((own.get(word, 0) - taken.get(word, 0)) / total, sum(taken.values()) / total) if own else (0, 1)
+
+    def chance(a, b, c):
+        direct, freed = share({(w,): n for w, n in words.items()}, (), c, model.word_discounts)
+        found = direct + freed / (len(words) + 1)
+        for counts, context, d in ((pairs, (b,), model.pair_discounts), (triples, (a, b), model.triple_discounts)):
+            if context != ("", ""):
+                direct, freed = share(counts, context, c, d)
+                found = direct + freed * found
+        return found
+
+    rows = spark.createDataFrame([(t,) for t in [*texts, "a b new c d", "e e e e e"]], "text string")
+    for r in kneser_ney.score_texts(rows, model).collect():
+        assert r.score == pytest.approx(sum(np.log10(chance(*x)) for x in in_threes(r.text.split())))
+    for context in (("a", "b"), ("", "a"), ("new", "a"), ("", "")):
+        assert sum(chance(*context, w) for w in [*words, "new"]) == pytest.approx(1)
+
+
 def test_quality_classifier_on_held_out_rows(spark):
     draw = np.random.default_rng(3)
     vocabulary = [f"w{i}" for i in range(400)]
