@@ -8,8 +8,9 @@ changes only the anchors that overlap it. A fingerprint holds the distinct
 anchors' hashes in text order.
 
 Only DataFrame expressions on the row itself are used: no shuffle. A text with
-fewer words than a run has one anchor, all of its words; a text without words,
-or null, has none. Equal texts have equal fingerprints.
+fewer words than a run, or none of whose runs is an anchor, has one anchor, all
+of its words; a text without words, or null, has none. Equal texts have equal
+fingerprints.
 """
 
 from __future__ import annotations
@@ -41,9 +42,9 @@ def add_fingerprint(df: DataFrame, text: str, name: str, length: int = 6, inner:
         return F.array_distinct(F.array_compact(F.transform(F.slice(p, 1, F.size(p) - span), anchor)))
 
     def fingerprint(w: Column) -> Column:
-        return (F.when(F.size(w) >= length, bind(inner_runs(w), anchors))
-                .when(F.size(w) > 0, F.array(F.hash(F.array_join(w, " "))))
-                .otherwise(F.array().cast("array<int>")))
+        whole = F.when(F.size(w) > 0, F.array(F.hash(F.array_join(w, " ")))).otherwise(F.array().cast("array<int>"))
+        found = F.when(F.size(w) >= length, bind(inner_runs(w), anchors)).otherwise(F.array().cast("array<int>"))
+        return bind(found, lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
 
     return df.withColumn(name, bind(split_words(F.col(text)), fingerprint))
 

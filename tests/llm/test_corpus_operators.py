@@ -111,6 +111,13 @@ def test_fingerprints_keep_what_texts_share(odd, empty):
     assert add_fingerprint(empty, "text", "mark").count() == 0
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(n)) for n in (6, 7, 8) for i in range(100 * n, 100 * n + 40)]
+    rows = add_fingerprint(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "mark").collect()
+    assert all(len(r.mark) > 0 for r in rows)
+    assert len({str(r.mark) for r in rows}) == len(texts)
+
+
 def test_language_model_is_a_distribution(spark, odd, empty):
     model = kneser_ney.learn(odd)
     known = {w for r in odd.collect() for w in words(r.text)}
