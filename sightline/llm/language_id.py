@@ -11,7 +11,8 @@ Four kinds of evidence are multiplied as Bayes' rule asks:
   that towards the whole corpus, so a host with few pages says little.
 
 All counts are grouped aggregations over the whole corpus. The text model
-learns from the declared languages; the other tables count what the text
+learns from every declared language, however rare, and lies in flat files that
+hold only what each language has shown; the other tables count what the text
 alone suggests. A null or empty text has no evidence of its own: its language
 follows from the rest. Rows are never merged or dropped.
 """
@@ -19,6 +20,8 @@ follows from the rest. Rows are never merged or dropped.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,12 +29,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightline.llm.files import map_array, write_array
 from sightline.llm.text import free_name, staged
+from sightline.session import new_run_folder
 
 #: Places that hashed runs of four bytes share.
 PLACES = 1 << 15
-#: Languages of the text model, at most: those with the most declared texts.
-MAX_LANGUAGES = 50
+#: Languages whose runs a task counts side by side before it hands them on.
+SIDE_BY_SIDE = 50
+#: Runs that are looked up together.
+TOGETHER = 1 << 12
 #: Overlapping runs repeat each other's evidence; each counts as this part of one.
 RUN_WEIGHT = 0.25
 
@@ -58,46 +65,103 @@ def _runs(text: bytes) -> Iterator[np.ndarray]:
             yield (key * np.uint32(2654435761)) >> np.uint32(17)
 
 
-def learn_text_model(rows: DataFrame, text: str, declared: str) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log probability of each place in each of them."""
-    known = rows.select(F.col(declared).alias("language"), F.col(text).cast("binary").alias("text")).dropna()
-    found = known.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES).collect()
-    languages = sorted(r.language for r in found)
+@lru_cache(maxsize=64)
+def _mapped(path: str, dtype: type) -> np.ndarray:
+    return map_array(path, dtype)
+
 
+@dataclass(frozen=True)
+class TextModel:
+    """Log probabilities of places in each language.
+
+    ``unseen`` has that of a place which a language has not shown. The files say
+    what is added for the others: for each place, in order, its languages and gains.
+    """
+
+    languages: tuple[str, ...]
+    unseen: np.ndarray
+    starts: str
+    shown_in: str
+    gains: str
+
+    def evidence(self, text: bytes) -> np.ndarray:
+        """Log likelihood of a text in each language, against the likeliest; zeros without text."""
+        sums = np.zeros(len(self.languages))
+        starts, shown_in, gains = (_mapped(self.starts, np.int64), _mapped(self.shown_in, np.int32),
+                                   _mapped(self.gains, np.float32))
+        for places in _runs(text):
+            sums += len(places) * self.unseen
+            times = None
+            if len(places) > TOGETHER:
+                places, times = np.unique(places, return_counts=True)
+            for k in range(0, len(places), TOGETHER):
+                own = places[k:k + TOGETHER]
+                sizes = starts[own + 1] - starts[own]
+                ends = np.cumsum(sizes)
+                at = np.repeat(starts[own] - ends + sizes, sizes) + np.arange(ends[-1])
+                found = gains[at] if times is None else gains[at] * np.repeat(times[k:k + TOGETHER], sizes)
+                sums += np.bincount(shown_in[at], found, len(sums))
+        return RUN_WEIGHT * (sums - sums.max())
+
+
+def _count_runs(numbers: dict[str, int]):
+    """How often each place occurs in this task's texts of each language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(languages), PLACES), dtype=np.int64)
-        at = {language: i for i, language in enumerate(languages)}
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for language, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = numbers[language]
+                if own not in sums and len(sums) == SIDE_BY_SIDE:
+                    yield from rows(sums)
+                    sums = {}
+                total = sums.setdefault(own, np.zeros(PLACES, dtype=np.int64))
                 for places in _runs(body.as_py()):
-                    sums[at[language]] += np.bincount(places, minlength=PLACES)
-        language, place = np.nonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (language, place, sums[language, place])],
-                                         ["language", "place", "runs"])
+                    total += np.bincount(places, minlength=PLACES)
+        yield from rows(sums)
 
-    schema = "language long, place long, runs long"
-    counted = (known.where(F.col("language").isin(languages)).mapInArrow(count, schema)
-               .groupBy("language", "place").agg(F.sum("runs").alias("runs")).toPandas())
-    runs = np.full((len(languages), PLACES), 0.5)
-    runs[counted["language"], counted["place"]] += counted["runs"]
-    return languages, np.log(runs / runs.sum(axis=1, keepdims=True)).astype(np.float32)
+    def rows(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for language, total in sums.items():
+            place = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(place), language, np.int32)), pa.array(place.astype(np.int32)), pa.array(total[place])],
+                ["language", "place", "runs"])
 
+    return count
 
-def _text_evidence(df: DataFrame, text: str, model: np.ndarray) -> Column:
-    """Log likelihood of a text in each language, against the likeliest; zeros without text."""
-    shared = df.sparkSession.sparkContext.broadcast(np.ascontiguousarray(model.T))  # of fixed size
 
-    @F.pandas_udf("array<double>")
-    def evidence(texts: pd.Series) -> pd.Series:
-        table, found = shared.value, []
-        for text in texts:
-            sums = np.zeros(table.shape[1])
-            for places in _runs(text):
-                sums += np.bincount(places, minlength=PLACES) @ table if len(places) > PLACES else table[places].sum(axis=0)
-            found.append(RUN_WEIGHT * (sums - sums.max(initial=-np.inf)))
-        return pd.Series(found)
+def _write_model(folder: str):
+    """Writes the model's files from its rows, which come in the order of their places."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, shown_in, gains = np.zeros(PLACES + 1, np.int64), [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+        for batch in batches:
+            language, place, runs = (batch.column(c).to_numpy() for c in ("language", "place", "runs"))
+            sizes[1:] += np.bincount(place, minlength=PLACES)
+            shown_in.append(language)
+            gains.append(np.log1p(2.0 * runs).astype(np.float32))
+        paths = [write_array(folder, name, values) for name, values in (
+            ("starts", np.cumsum(sizes)), ("shown-in", np.concatenate(shown_in)), ("gains", np.concatenate(gains)))]
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in paths], ["starts", "shown_in", "gains"])
 
-    return evidence(F.coalesce(F.col(text), F.lit("")).cast("binary"))
+    return write
+
+
+def learn_text_model(rows: DataFrame, text: str, declared: str) -> TextModel | None:
+    """The model of all declared languages, None if there are none. Each place counts half a run more than it has."""
+    known = rows.select(F.col(declared).alias("language"), F.col(text).cast("binary").alias("text")).dropna()
+    # Codes of two or three letters: there are never more than 26**2 + 26**3.
+    languages = sorted(r.language for r in known.select("language").distinct().collect())
+    if not languages:
+        return None
+    counted = staged(known.mapInArrow(_count_runs({x: i for i, x in enumerate(languages)}), "language int, place int, runs long")
+                     .groupBy("language", "place").agg(F.sum("runs").alias("runs")), "language-runs")
+    totals = np.full(len(languages), PLACES / 2)
+    for language, runs in counted.groupBy("language").agg(F.sum("runs")).collect():
+        totals[language] += runs
+    # One task, as the rows are at most PLACES for each language, whatever the size of the corpus.
+    files = counted.repartition(1).sortWithinPartitions("place", "language").mapInArrow(
+        _write_model(new_run_folder(rows.sparkSession, "language-model")),
+        "starts string, shown_in string, gains string").first()
+    return TextModel(tuple(languages), np.log(0.5 / totals), *files)
 
 
 def identify_languages(rows: DataFrame, text: str = "text", declared: str = "lang", host: str = "source",
@@ -110,58 +174,72 @@ def identify_languages(rows: DataFrame, text: str = "text", declared: str = "lan
     language in the table there is nothing to learn from: language is null and
     known false. Input columns with the added names are replaced.
     """
-    code, site, suffix, evidence = (free_name(rows, n) for n in ("declared_code", "site", "suffix", "evidence"))
+    code, site, suffix = (free_name(rows, n) for n in ("declared_code", "site", "suffix"))
     plain = rows.withColumns({
         code: language_code(F.col(declared)), site: F.lower(F.coalesce(F.col(host), F.lit(""))),
     }).withColumn(suffix, F.regexp_extract(site, r"\.([^.]+)\.?$", 1))
-    languages, model = learn_text_model(plain, text, code)
+    model = learn_text_model(plain, text, code)
     added = {"language": "string", "confidence": "double", "text_language": "string", "known": "boolean"}
-    if not languages:
+    if model is None:
         return rows.withColumns({c: F.lit(None).cast(t) for c, t in added.items()} | {"known": F.lit(False)})
-    names = F.array(*[F.lit(x) for x in languages])
-    scored = plain.withColumn(evidence, _text_evidence(rows, text, model))
-    best = lambda values: F.element_at(names, F.array_position(values, F.array_max(values)).cast("int"))
+    size = len(model.languages)
+    body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     has_text = F.coalesce(F.col(text), F.lit("")).rlike(r"\p{L}")
+
+    @F.pandas_udf("int")
+    def likeliest(texts: pd.Series) -> pd.Series:
+        return pd.Series([int(model.evidence(x).argmax()) for x in texts], dtype="int32")
+
     # Rows without text have no language here; their hosts still get a prior, that of the suffix.
-    by_text = F.when(has_text, best(F.col(evidence))).alias("language")
-    seen = staged(scored.groupBy(site, suffix, code, by_text).count(), "language-counts")
-
-    def counts_by(*by: str) -> DataFrame:
-        """(by, total, one count for each language), a row for each value of ``by``."""
-        return seen.groupBy(*by).agg(F.sum(F.when(F.col("language").isNotNull(), F.col("count")).otherwise(0)).alias("total"), F.array(*[
-            F.sum(F.when(F.col("language") == x, F.col("count")).otherwise(0)).cast("double")
-            for x in languages]).alias("counts"))
-
-    def smoothed(above: Column) -> Column:
-        return F.zip_with("counts", above, lambda n, p: (n + smoothing * p) / (F.col("total") + smoothing))
-
-    overall = counts_by().first()
-    everywhere = [(n + 1) / ((overall.total or 0) + len(languages)) for n in (overall.counts or [0] * len(languages))]
-    corpus = F.array(*[F.lit(float(p)) for p in everywhere])
-    of_suffix = counts_by(suffix).select(suffix, smoothed(corpus).alias("above"))
+    seen = staged(plain.select(site, suffix, code, F.when(has_text, likeliest(body)).alias("number"))
+                  .groupBy(site, suffix, code, "number").count(), "language-counts")
+
+    def counts_by(name: str, *by: str) -> DataFrame:
+        """(by, name): the numbers of the languages seen there, with their counts."""
+        return (seen.where("number is not null").groupBy(*by, "number").agg(F.sum("count").alias("n"))
+                .groupBy(*by).agg(F.collect_list(F.struct("number", "n")).alias(name)))
+
+    overall, declaring = np.zeros(size), np.zeros(size)
+    of_model = F.col(code).isNotNull()
+    for number, n, with_code in seen.where("number is not null").groupBy("number").agg(
+            F.sum("count"), F.sum(F.when(of_model, F.col("count")).otherwise(0))).collect():
+        overall[number], declaring[number] = n, with_code
+    everywhere = (overall + 1) / (overall.sum() + size)
+    on_host, under_suffix, said = (free_name(rows, n) for n in ("on_host", "under_suffix", "said"))
     # Written and read back, so that the planner knows their sizes.
-    priors = staged(counts_by(site, suffix).join(of_suffix, suffix)
-                    .select(site, suffix, smoothed(F.col("above")).alias("prior")), "host-priors")
-    # How often a declaration goes with each language: rows of the text model's languages only.
-    declared_counts = {r[code]: r for r in seen.where(F.col(code).isin(languages)).groupBy(code).agg(
-        *[F.sum(F.when(F.col("language") == x, F.col("count")).otherwise(0)).alias(f"n{i}")
-          for i, x in enumerate(languages)]).collect()}
-    pairs = np.array([[declared_counts[d][f"n{i}"] if d in declared_counts else 0 for i in range(len(languages))]
-                      for d in languages], dtype=float) + 1
-    chances = np.log(pairs / pairs.sum(axis=0))
-    said = F.array(*[F.lit(0.0)] * len(languages))
-    for d, row in zip(languages, chances):
-        said = F.when(F.col(code) == d, F.array(*[F.lit(float(x)) for x in row])).otherwise(said)
-
-    prior = F.coalesce("prior", corpus)
-    fused, weights = free_name(rows, "fused"), free_name(rows, "weights")
-    out = scored.join(priors, [site, suffix], "left")
-    out = out.withColumn(fused, F.zip_with(F.zip_with(evidence, said, lambda a, b: a + b), prior,
-                                           lambda a, p: a + F.log(p)))
-    top = F.array_max(fused)
-    out = out.withColumn(weights, F.transform(fused, lambda x: F.exp(x - top)))
-    total = F.aggregate(weights, F.lit(0.0), lambda a, x: a + x)
-    out = out.withColumns({"language": best(F.col(fused)), "confidence": 1.0 / total,
-                           "text_language": F.when(has_text, best(F.col(evidence)))})
+    priors = staged(seen.select(site, suffix).distinct().join(counts_by(on_host, site, suffix), [site, suffix], "left")
+                    .join(counts_by(under_suffix, suffix), suffix, "left"), "host-priors")
+    # How often a declaration goes with each language.
+    declarations = staged(counts_by(said, code).where(of_model), "declarations")
+
+    def spread(numbers: np.ndarray | None, counts: np.ndarray | None) -> np.ndarray:
+        found = np.zeros(size)
+        if numbers is not None:
+            found[numbers.astype(np.int64)] = counts
+        return found
+
+    def smoothed(counts: np.ndarray, above: np.ndarray) -> np.ndarray:
+        return (counts + smoothing * above) / (counts.sum() + smoothing)
+
+    @F.pandas_udf("language string, confidence double, text_language string")
+    def fuse(texts: pd.Series, host_numbers: pd.Series, host_counts: pd.Series, suffix_numbers: pd.Series,
+             suffix_counts: pd.Series, said_numbers: pd.Series, said_counts: pd.Series) -> pd.DataFrame:
+        found = []
+        for x, hn, hc, sn, sc, dn, dc in zip(texts, host_numbers, host_counts, suffix_numbers, suffix_counts,
+                                             said_numbers, said_counts):
+            by_text = model.evidence(x)
+            fused = by_text + np.log(smoothed(spread(hn, hc), smoothed(spread(sn, sc), everywhere)))
+            if dn is not None:
+                fused += np.log((spread(dn, dc) + 1) / (declaring + size))
+            best = int(fused.argmax())
+            found.append((model.languages[best], 1 / np.exp(fused - fused[best]).sum(),
+                          model.languages[int(by_text.argmax())]))
+        return pd.DataFrame(found, columns=["language", "confidence", "text_language"])
+
+    fused = free_name(rows, "fused")
+    out = plain.join(priors, [site, suffix], "left").join(declarations, code, "left")
+    out = out.withColumn(fused, fuse(body, *[F.col(c)[f] for c in (on_host, under_suffix, said) for f in ("number", "n")]))
+    out = out.withColumns({"language": F.col(fused)["language"], "confidence": F.col(fused)["confidence"],
+                           "text_language": F.when(has_text, F.col(fused)["text_language"])})
     out = out.withColumn("known", has_text & (F.col("confidence") >= min_confidence))
     return out.select(*[c for c in rows.columns if c.lower() not in added], *added)

@@ -209,6 +209,15 @@ def test_languages_use_all_evidence(spark, odd, empty):
     assert (seen.text.strip(), seen.lang, seen.host) == ("Ja", "de", "a.b.de")
 
 
+def test_rare_languages_have_models_too(spark):
+    # Invented languages, each with words of its own; the last ones have the fewest texts.
+    codes = [a + b for a in "abcdefgh" for b in "klmnopqrs"]
+    rows = [(code, " ".join(f"{code}{x}{code[::-1]}" for x in "aeiou" * 4), "one.host")
+            for i, code in enumerate(codes) for _ in range(3 if i < 60 else 2)]
+    found = identify_languages(spark.createDataFrame(rows, "lang string, text string, source string")).collect()
+    assert len(found) == len(rows) and all(r.language == r.text_language == r.lang for r in found)
+
+
 def test_mix_reaches_its_shares_and_repeats_itself(spark, odd, empty):
     docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "small")
                                      .when(F.col("id") % 10 < 9, "large").alias("source"))
