@@ -14,7 +14,7 @@ from sightline.llm.packing import pack_documents
 from sightline.llm.quality_rules import assess_documents
 from sightline.llm.simhash import near_duplicate_groups
 from sightline.llm.source_mix import mix_sources, tempered_weights
-from sightline.llm.text import staged
+from sightline.llm.text import free_name, staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,12 +32,16 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group.
 
-    Of rows with equal doc_id one stays; rows without a doc_id count as one document.
+    Rows are told apart by a number of their own, so rows that share a doc_id or
+    have none are only merged if their texts are near duplicates.
     """
-    groups = near_duplicate_groups(docs, shingle=4, distance=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-            .dropDuplicates(["doc_id"]).select(docs.columns))
+    row, order = free_name(docs, "row"), free_name(docs, "order")
+    # Written and read back, as the numbers may differ each time they are worked out.
+    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    ordered = numbered.withColumn(order, F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", F.col(row).alias("row")))
+    groups = near_duplicate_groups(ordered, key=order, shingle=4, distance=4)
+    first = groups.where(F.col(order)["row"] == F.col("component_id")["row"]).select(F.col(order)["row"].alias(row))
+    return numbered.join(first, row, "left_semi").select(docs.columns)
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -292,3 +292,12 @@ def test_pipeline_takes_odd_and_empty_documents(spark, odd, empty):
             out = stage(spark, docs, "")
             out.collect()
             assert name == "packing" or out.columns == docs.columns
+
+
+def test_pipeline_merges_near_duplicates_only(spark):
+    texts = [" ".join(f"{name}{i * i % 89}" for i in range(80)) for name in ("ash", "birch", "cedar", "elm", "fir")]
+    ash, birch, cedar, elm, fir = texts
+    rows = [(None, ash), (None, birch), (None, birch), (4, cedar), (4, elm), (2, cedar), (7, fir), (7, fir), (None, fir)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, ash), (None, birch), (2, cedar), (4, elm), (7, fir)])
