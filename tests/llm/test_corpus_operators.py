@@ -104,7 +104,7 @@ def test_components_of_chains_and_stars(spark):
 def test_fingerprints_keep_what_texts_share(odd, empty):
     rows = add_fingerprint(odd, "text", "mark").where("doc_id is not null")
     marks = {r.doc_id: r.mark for r in rows.collect()}
-    assert marks[1] == marks[2] and marks[3] == marks[4] == marks[5] == [] and len(marks[7]) == 1
+    assert marks[1] == marks[2] and marks[3] == marks[4] == marks[5] == "" and len(marks[7].split()) == 1
     both = rows.where("doc_id = 1").select("mark").crossJoin(rows.select("doc_id", F.col("mark").alias("other")))
     near = dict(both.select("doc_id", likeness("mark", "other")).collect())
     assert near[1] == 1 and near[3] == 0 and 0.7 < near[9] < 1
@@ -118,6 +118,19 @@ def test_short_texts_have_fingerprints_of_their_own(spark):
     assert len({str(r.mark) for r in rows}) == len(texts)
 
 
+def test_likeness_counts_repeats_and_places(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(200)) for x in "abc")
+    pairs = [(f"{one} {two}", f"{one} {two}"), (f"{one} {two}", f"{two} {one}"), (f"{one} {one} {one}", one),
+             (f"{one} {one} {two}", f"{one} {one} {three}"), (f"{one} {two}", f"new {one} {two}")]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "id int, x string, y string")
+    rows = add_fingerprint(add_fingerprint(rows, "x", "mx"), "y", "my")
+    same, swapped, tripled, repeated, shifted = (r[0] for r in rows.orderBy("id").select(likeness("mx", "my")).collect())
+    assert same == 1 and shifted > 0.95
+    assert swapped == pytest.approx(0.5, abs=0.05)
+    assert tripled == pytest.approx(0.5, abs=0.05)
+    assert repeated == pytest.approx(2 / 3, abs=0.05)
+
+
 def test_language_model_is_a_distribution(spark, odd, empty):
     model = kneser_ney.learn(odd)
     known = {w for r in odd.collect() for w in words(r.text)}
