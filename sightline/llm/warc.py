@@ -63,11 +63,12 @@ def mark_revisits(records: DataFrame, order: str, payload: str = "payload", min_
     """The table with record_type and first: the smallest ``order`` among rows with the same payload.
 
     That row is a response and the others revisit it. Rows with payloads below
-    ``min_bytes`` are all responses. Only digests are grouped. The join with
+    ``min_bytes`` are all responses. A null payload counts as an empty one. Only digests are grouped. The join with
     them has the payload's size as a further key, so rows are dealt out anew
     for it, and a payload that many rows share is split between tasks.
     """
-    sized = records.withColumns({"payload_sha1": F.sha1(payload), "payload_size": F.octet_length(payload)})
+    body = F.coalesce(F.col(payload).cast("binary"), F.lit("").cast("binary"))
+    sized = records.withColumns({"payload_sha1": F.sha1(body), "payload_size": F.octet_length(body)})
     first = sized.groupBy("payload_sha1").agg(F.min(order).alias("first"), F.first("payload_size").alias("payload_size"))
     rows = sized.join(first, ["payload_sha1", "payload_size"])
     again = (F.col("first") < F.col(order)) & (F.col("payload_size") >= min_bytes)

@@ -299,6 +299,13 @@ def test_archives_come_back_as_written(spark):
     assert len(headers) == 2 and all(r.payload is None for r in headers)
 
 
+def test_null_payloads_revisit_empty_ones(spark):
+    pages = spark.createDataFrame([(0, b"x"), (1, None), (2, b""), (3, None)], "id long, payload binary")
+    found = {r.id: (r.record_type, r.first)
+             for r in mark_revisits(pages, "id").collect()}
+    assert found == {0: ("response", None), 1: ("response", None), 2: ("revisit", 1), 3: ("revisit", 1)}
+
+
 def test_pipeline_takes_odd_and_empty_documents(spark, odd, empty):
     for docs in (odd, empty):
         for name, stage in corpus_pipeline.STAGES:
