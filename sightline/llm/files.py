@@ -40,3 +40,10 @@ def map_array(path: str, dtype: type) -> np.ndarray:
             local.write(block)
         local.flush()
         return np.memmap(local, dtype=dtype, mode="r")
+
+
+def read_array(path: str, dtype: type) -> np.ndarray:
+    """The values of a file that is small enough to be held in memory."""
+    system, inner = fs.FileSystem.from_uri(path)
+    with system.open_input_stream(inner, compression=None) as source:
+        return np.frombuffer(source.read(), dtype=dtype)

@@ -13,6 +13,7 @@ from sightline.llm import factorization, kneser_ney
 from sightline.llm.language_id import identify_languages, page_evidence
 from sightline.llm.packing import pack_documents
 from sightline.llm.quality_rules import assess_documents
+from sightline.llm.secret_scan import PATTERNS, find_secrets, written
 from sightline.llm.sharding import assign_shards, number_slots
 from sightline.llm.simhash import near_duplicate_groups
 from sightline.llm.source_mix import mix_sources, tempered_weights
@@ -92,3 +93,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = number_slots(assign_shards(docs, ["doc_id"], 16))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document: counts by fixed pattern, their digest, and all places."""
+    found = F.col("secrets")
+    fixed = F.filter(found, lambda x: x["kind"] != "entropy")
+    kinds = F.transform(found, lambda x: x["kind"])
+    counts = {f"n_{kind}": (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long") for kind in PATTERNS}
+    return find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", *[c.alias(n) for n, c in counts.items()],
+        F.sha2(written(fixed), 256).alias("base_sha256"), written(found).alias("spans"))
