@@ -11,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign and digits, surrounding spaces allowed.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+# Optional sign and digits, surrounding spaces allowed. \z is the very end: $ would let a line feed follow.
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 # Display form 'Mon D, YYYY @ H:M:S.F': month abbreviation, one- or two-digit
 # day, four-digit year, clock time and one to nine fraction digits.
 DISPLAY_TIMESTAMP = (
     r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4}) @ "
-    r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,9})$"
+    r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,9})\z"
 )
 
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,18 +49,20 @@ def parse_display_timestamp(c: Column | str) -> Column:
     """Parse 'Mon D, YYYY @ H:M:S.F' to timestamp_ntz, cutting the fraction to microseconds.
 
     The month matches in any case.  Anything else, including ISO text, a
-    time without a fraction or an impossible date, gives null.  The value is
-    built from its parts, so no time zone plays a role.
+    time without a fraction or an impossible date, gives null.  One pattern
+    pass puts the parts in ISO order, where only the month's name is left to
+    replace, so no time zone plays a role.
     """
     c = _col(c)
-    month, day, year, hour, minute, second, fraction = (
-        F.regexp_extract(c, DISPLAY_TIMESTAMP, i) for i in range(1, 8))
-    months = F.array(*[F.lit(m) for m in MONTHS])
-    seconds = F.concat(second, F.lit("."), F.substring(fraction, 1, 6)).try_cast("decimal(8,6)")
-    parsed = F.try_make_timestamp_ntz(
-        year.try_cast("int"), F.array_position(months, F.lower(month)).cast("int"), day.try_cast("int"),
-        hour.try_cast("int"), minute.try_cast("int"), seconds)
-    return F.when(c.rlike(DISPLAY_TIMESTAMP) & (seconds < 60), parsed)
+
+    def with_month_number(iso: Column) -> Column:
+        at = F.instr(F.lit(MONTHS), F.lower(F.substring(iso, 6, 3)))
+        month = F.when(at % 3 == 1, ((at + 2) / 3).cast("int").cast("string"))
+        return F.concat(F.substring(iso, 1, 5), month, F.substring(iso, F.lit(9), F.char_length(iso)))
+
+    # The lambda names the text in ISO order, so that the pattern runs once and not for each of its parts.
+    iso = F.array(F.regexp_replace(c, DISPLAY_TIMESTAMP, "$3-$1-$2 $4:$5:$6.$7"))
+    return F.when(c.rlike(DISPLAY_TIMESTAMP), F.get(F.transform(iso, with_month_number), F.lit(0)).try_cast("timestamp_ntz"))
 
 
 def timestamp_text_malformed(c: Column | str) -> Column:

@@ -25,6 +25,7 @@ from sightline.functions.timecols import seconds_between
 ROWS = "rows"
 MIN_TIME = "min_time"
 MAX_TIME = "max_time"
+NULL_RSSI = "null_rssi_rows"
 
 
 def metric_aggregates(rows_alias: str | None = ROWS) -> list[Column]:
@@ -42,9 +43,9 @@ def metric_aggregates(rows_alias: str | None = ROWS) -> list[Column]:
 
 
 def transmitter_metrics(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per key: rows, nb_counts, min_time, max_time, max_rssi, time_window."""
+    """One row per key: rows, nb_counts, min_time, max_time, max_rssi, null_rssi_rows, time_window."""
     keys = keys or [S.TRANSMITTER]
-    return (rows.groupBy(*keys).agg(*metric_aggregates())
+    return (rows.groupBy(*keys).agg(*metric_aggregates(), F.count_if(F.col(S.RSSI).isNull()).alias(NULL_RSSI))
             .withColumn(S.TIME_WINDOW, seconds_between(MIN_TIME, MAX_TIME)))
 
 
@@ -62,20 +63,32 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], prefix: st
     return cond
 
 
-def attach_metrics(rows: DataFrame, keys: list[str] | None = None, leave_out: DataFrame | None = None) -> DataFrame:
+def without_null_rssi(metrics: DataFrame, group_keys: list[str]) -> DataFrame:
+    """Metrics of the groups all of whose rows have an rssi.
+
+    The missing values were counted along with the metrics, so this reads no rows again.
+    """
+    missing = F.sum(NULL_RSSI).over(Window.partitionBy(*group_keys))
+    return metrics.withColumn("__missing", missing).where("__missing = 0").drop("__missing")
+
+
+def attach_metrics(rows: DataFrame, keys: list[str] | None = None, whole_groups: list[str] | None = None,
+                   metrics_from: DataFrame | None = None) -> DataFrame:
     """Every input row with its key's time_window, max_rssi and nb_counts appended.
 
-    ``leave_out`` lists groups, by some of the keys, whose rows are to go. They are
-    taken from the metrics, so the rows themselves are not shuffled by group.
+    ``whole_groups`` are some of the keys: groups by them that hold a null rssi
+    leave. They are taken from the metrics, so the rows themselves are not
+    shuffled by group.  ``metrics_from`` has the rows that the metrics are taken
+    over, by default the input rows.
     """
     keys = keys or [S.TRANSMITTER]
-    metrics = transmitter_metrics(rows, keys)
-    if leave_out is not None:
-        metrics = metrics.join(leave_out, leave_out.columns, "left_anti")
+    metrics = transmitter_metrics(rows if metrics_from is None else metrics_from, keys)
+    if whole_groups:
+        metrics = without_null_rssi(metrics, whole_groups)
     metrics = metrics.select(
         *[F.col(k).alias("__m_" + k) for k in keys], *[F.col(c).alias("__m_" + c) for c in S.METRIC_COLUMNS])
     joined = rows.join(metrics, _null_safe_on(rows, metrics, keys, "__m_"),
-                       "left" if leave_out is None else "inner")
+                       "inner" if whole_groups else "left")
     return joined.select(*[rows[c] for c in rows.columns],
                          *[F.col("__m_" + c).alias(c) for c in S.METRIC_COLUMNS])
 
@@ -96,20 +109,21 @@ def attach_metrics_window(rows: DataFrame, keys: list[str] | None = None) -> Dat
     )
 
 
-def enrich(rows: DataFrame, group_keys: list[str] | None = None, leave_out: DataFrame | None = None) -> DataFrame:
+def enrich(rows: DataFrame, group_keys: list[str] | None = None, whole_groups: bool = False,
+           metrics_from: DataFrame | None = None) -> DataFrame:
     """Detections with rssi widened, metrics per transmitter (within group_keys) and digit_2.
 
     Output columns: the source columns in their order (rssi as bigint; any
     extra column is carried unchanged), then time_window, max_rssi,
     nb_counts, digit_2, then the group_keys (such as a period or run id).
-    Groups listed in ``leave_out`` have no output rows.
+    With ``whole_groups`` a group that holds a null rssi has no output rows.
     """
     group_keys = list(group_keys or [])
     source = [c for c in rows.columns if c not in group_keys]
     base = rows.select(*[F.col(c).cast("bigint").alias(c) if c == S.RSSI else F.col(c) for c in source],
                        *group_keys)
     keys = group_keys + [S.TRANSMITTER]
-    with_metrics = attach_metrics(base, keys, leave_out)
+    with_metrics = attach_metrics(base, keys, group_keys if whole_groups else None, metrics_from)
     # digit_2 is added after the metrics so that a rule on it can move below the shuffle.
     out = with_metrics.withColumn(S.DIGIT_2, address_digit(S.TRANSMITTER))
     return out.select(*source, *S.METRIC_COLUMNS, S.DIGIT_2, *group_keys)

@@ -106,7 +106,7 @@ def column_kind(dtype: T.DataType) -> str:
 
 
 # Text that counts as a time: a date, or a date with hours, minutes and maybe seconds.
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?"
 
 
 def _parse_time(text: str) -> dt.datetime | None:
@@ -273,7 +273,7 @@ def validate_rule_table(rule_sets: DataFrame, kinds: dict[str, str] | None = Non
     value = F.try_parse_json("val")
     vtype = F.schema_of_variant(value)
     text = F.try_variant_get(value, "$", "string")
-    as_time = F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
+    as_time = F.when(text.rlike(TIME_TEXT + r"\z"), text.try_cast("timestamp_ntz"))
     lit_kind = (F.when(value.isNull(), F.lit("invalid"))
                 .when(vtype == "VOID", F.lit("null"))
                 .when(vtype.startswith("ARRAY"), F.lit("list"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sightline import schema as S
 from sightline.functions.text import missing_text, parse_display_timestamp, parse_integer
+from sightline.sources.history import DayTable
 
 # The export's header line, which can reappear inside the data.
 EXPORT_HEADER = ["transmitterId", "numberOfDecodings", "receiverId", "rssi", "timestamp"]
@@ -46,10 +47,11 @@ def typed_columns() -> list[Column]:
 TYPED = "__typed_"
 
 
-def validate_export(text_rows: DataFrame) -> DataFrame:
+def validate_export(text_rows: DataFrame, needs_rssi: bool = False) -> DataFrame:
     """Text rows with their typed values (``__typed_*``) and a reason (null for clean rows).
 
-    Each value is parsed once; the reason is read off the parsed values.
+    Each value is parsed once; the reason is read off the parsed values.  With
+    ``needs_rssi`` rows whose rssi is missing have a reason as well.
     """
     parsed = text_rows.select(*S.DETECTION_COLUMNS,
                               *[c.alias(TYPED + n) for c, n in zip(typed_columns(), S.DETECTION_COLUMNS)])
@@ -61,6 +63,8 @@ def validate_export(text_rows: DataFrame) -> DataFrame:
               .when(bad(S.DECODINGS), F.lit("bad_numberofdecodings"))
               .when(bad(S.RSSI), F.lit("bad_rssi"))
               .when(bad(S.TS), F.lit("bad_timestamp")))
+    if needs_rssi:
+        reason = reason.when(missing_text(S.RSSI), F.lit("missing_rssi"))
     return parsed.withColumn(REASON, reason)
 
 
@@ -80,19 +84,19 @@ def typed_export(text_rows: DataFrame) -> DataFrame:
 
 @dataclass
 class IngestResult:
-    accepted_path: str
+    table: DayTable
     quarantine_path: str
     accepted: int
     rejected: int
 
 
 def ingest_export(spark: SparkSession, text_rows: DataFrame, accepted_path: str,
-                  quarantine_path: str, mode: str = "append") -> IngestResult:
-    """Write typed rows to accepted_path and rejected rows, with reasons, to quarantine_path."""
-    validated = validate_export(text_rows)
-    counts = []
-    for rows, path in ((accepted_rows(validated), accepted_path), (rejected_rows(validated), quarantine_path)):
-        written = Observation()
-        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-        counts.append(int(written.get["rows"]))
-    return IngestResult(accepted_path, quarantine_path, *counts)
+                  quarantine_path: str, mode: str = "append", needs_rssi: bool = False) -> IngestResult:
+    """Write typed rows by day to accepted_path and rejected rows, with reasons, to quarantine_path."""
+    validated = validate_export(text_rows, needs_rssi)
+    table = DayTable(spark, accepted_path)
+    accepted, rejected = Observation(), Observation()
+    table.write(accepted_rows(validated).observe(accepted, F.count(F.lit(1)).alias("rows")), mode)
+    (rejected_rows(validated).observe(rejected, F.count(F.lit(1)).alias("rows"))
+     .write.mode(mode).parquet(quarantine_path))
+    return IngestResult(table, quarantine_path, int(accepted.get["rows"]), int(rejected.get["rows"]))

@@ -1,15 +1,15 @@
 """One run of the detections job over one time window.
 
-extract -> enrich -> filter -> audit -> append, as a single lazy plan:
+extract -> enrich -> filter -> audit -> append:
 
-1. keep the window's rows (the time predicate reaches the scan);
+1. keep the window's rows (the time predicate reaches the scan) and fix them
+   once (a checkpoint in the shared folder by default), so that all later
+   steps see the same rows even if executors are lost or a live source
+   changes in between;
 2. stop if a window row has no rssi, before anything is written;
 3. attach per-transmitter metrics and the address digit;
 4. keep the rows passing the rules (all of them in a dry run);
-5. fix the kept rows once (a checkpoint in the shared folder by default),
-   so the audit count and the rows loaded come from the same snapshot even if
-   executors are lost or the source changes in between;
-6. append the audit row, then the rows under the run id.
+5. append the audit row, then the rows under the run id.
 
 The audit row is written before the load, so a failed load leaves an audit
 row whose count the target does not match; ``reconcile_run_audit`` finds
@@ -32,7 +32,7 @@ from sightline.operators.enrich import enrich
 from sightline.operators.normalize import typed_source
 from sightline.operators.rules import STANDARD_RULES, apply_rules, check_rules, enriched_kinds, rule_conditions
 from sightline.operators.window import require_rssi, resolve_window, time_range
-from sightline.session import shared_dir
+from sightline.session import fix_snapshot
 from sightline.sources.tables import AuditTable, TargetTable
 
 log = logging.getLogger(__name__)
@@ -53,34 +53,15 @@ class RunResult:
         return self.target.read_runs([self.run_id])
 
 
-def prepare(source: DataFrame, start: dt.datetime, end: dt.datetime, rules=STANDARD_RULES,
-            dry_run: bool = False, check_nulls: bool = True) -> DataFrame:
+def prepare(window_rows: DataFrame, rules=STANDARD_RULES, dry_run: bool = False) -> DataFrame:
     """Kept, enriched rows of one window (lazy); raises on a null rssi or an invalid rule."""
-    source = typed_source(source)
-    window_rows = time_range(source, start, end)
-    if not dry_run:
-        check_rules(rules, enriched_kinds(source.schema))
-    if check_nulls:
-        require_rssi(window_rows)
+    require_rssi(window_rows)
     enriched = enrich(window_rows)
     if not dry_run:
         rule_conditions(rules, enriched.schema)
     return apply_rules(enriched, rules, dry_run=dry_run)
 
 
-def fix_snapshot(rows: DataFrame, snapshot: str) -> DataFrame:
-    """Rows fixed once, so that later actions all see the same data."""
-    if snapshot == "checkpoint":
-        context = rows.sparkSession.sparkContext
-        if not context.getCheckpointDir():
-            # The session names the shared folder; hand it to the context.
-            context.setCheckpointDir(f"{shared_dir(rows.sparkSession)}/checkpoints")
-        return rows.checkpoint(eager=True)
-    if snapshot == "persist":
-        return rows.persist(StorageLevel.MEMORY_AND_DISK)
-    raise ValueError("snapshot must be 'checkpoint' or 'persist'")
-
-
 def run_window_job(spark: SparkSession, source: DataFrame, target: TargetTable, audit: AuditTable,
                    start_ts=None, end_ts=None, frequency_minutes=None, as_of=None,
                    rules=STANDARD_RULES, dry_run: bool = False, run_id: int | None = None,
@@ -94,20 +75,25 @@ def run_window_job(spark: SparkSession, source: DataFrame, target: TargetTable,
     With ``replace`` the run id's former rows are replaced instead of added
     to, and an audit row is written only if the id has none.
 
-    ``snapshot`` fixes the kept rows before counting: "checkpoint" writes
-    them to the shared checkpoint folder (survives lost executors and a
+    ``snapshot`` fixes the window's rows before they are looked at: "checkpoint"
+    writes them to the shared checkpoint folder (survives lost executors and a
     changing source), "persist" caches them (cheaper; a lost block is
     recomputed from the source, which must then be unchanged).
     """
     started = time.monotonic()
     start, end = resolve_window(start_ts, end_ts, frequency_minutes, as_of)
-    kept = prepare(source, start, end, rules, dry_run)
+    source = typed_source(source)
+    if not dry_run:
+        check_rules(rules, enriched_kinds(source.schema))
+    window_rows = fix_snapshot(time_range(source, start, end), snapshot)
+    kept = prepare(window_rows, rules, dry_run)
     if run_id is None:
         run_id = audit.next_id()
     out = kept.withColumn(S.RUN_ID, F.lit(int(run_id)).cast("bigint"))
     target.check_compatible(out)
 
-    out = fix_snapshot(out, snapshot)
+    # Kept for the count and the load; what is lost is worked out again from the fixed rows.
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = out.count()
         duration = time.monotonic() - started
@@ -121,4 +107,5 @@ def run_window_job(spark: SparkSession, source: DataFrame, target: TargetTable,
             target.append(out)
     finally:
         out.unpersist()
+        window_rows.unpersist()
     return RunResult(run_id, n, start, end, target, audit, write_audit)

@@ -265,9 +265,18 @@ def stage_row_counts(spark: SparkSession, data_dir: str, start_ts=DEFAULT_START,
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 3, start_ts=DEFAULT_START,
                  end_ts=DEFAULT_END) -> DataFrame:
-    """The first n enriched window rows in a repeatable order (a top-n, not a full sort)."""
+    """The first n enriched window rows in a repeatable order.
+
+    The rows are picked first (a top-n, not a full sort); metrics are then worked
+    out for their transmitters only.
+    """
     order = [F.col(c).asc_nulls_first() for c in (S.TS, S.TRANSMITTER, S.RECEIVER, S.RSSI, S.DECODINGS)]
-    return enriched_window(spark, data_dir, start_ts, end_ts).orderBy(*order).limit(int(n))
+    rows = window_rows(spark, data_dir, start_ts, end_ts)
+    require_rssi(rows)
+    first = rows.orderBy(*order).limit(int(n))
+    heard = first.select(F.col(S.TRANSMITTER).alias("__of")).distinct()
+    theirs = rows.join(heard, F.col(S.TRANSMITTER).eqNullSafe(F.col("__of")), "left_semi")
+    return enrich(first, metrics_from=theirs).orderBy(*order)
 
 
 def rule_funnel_by_period(spark: SparkSession, data_dir: str, period_minutes: int = 1440) -> DataFrame:

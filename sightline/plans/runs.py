@@ -23,10 +23,11 @@ from sightline.operators.profile import run_trust
 from sightline.operators.rules import STANDARD_RULES, Rule, load_rule_set
 from sightline.operators.window import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
 from sightline.plans import periods
+from sightline.plans.consolidate import consolidate
 from sightline.plans.ingest import ingest_export
 from sightline.plans.job import RunResult, run_window_job
 from sightline.session import new_run_folder
-from sightline.sources.files import DataDir, read_parquet
+from sightline.sources.files import DataDir
 from sightline.sources.tables import AuditTable, TargetTable
 
 
@@ -101,12 +102,14 @@ def etl_rule_set_window(spark: SparkSession, data_dir: str, rule_set_id: int = 1
 
 def etl_export_window(spark: SparkSession, data_dir: str, start_ts=DEFAULT_START, end_ts=DEFAULT_END,
                       run_id: int | None = None) -> DataFrame:
-    """The job fed by the text export: type and quarantine first, then the standard run."""
+    """The job fed by the text export: type and quarantine first, then the standard run.
+
+    Rows without rssi are set aside too, as they would stop the run.
+    """
     ws = open_workspace(spark, data_dir, "export-window")
     ingested = ingest_export(spark, ws.data.detection_export(), f"{ws.folder}/typed_detections",
-                             f"{ws.folder}/quarantine")
-    typed = read_parquet(spark, ingested.accepted_path, S.DETECTIONS)
-    result = run_window_job(spark, typed, ws.target, ws.audit, start_ts=start_ts, end_ts=end_ts,
+                             f"{ws.folder}/quarantine", needs_rssi=True)
+    result = run_window_job(spark, ingested.table.window(start_ts, end_ts), ws.target, ws.audit, start_ts=start_ts, end_ts=end_ts,
                             run_id=run_id)
     return result.loaded()
 
@@ -147,7 +150,14 @@ def ingest_detection_export(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = open_workspace(spark, data_dir, "ingest-export", with_audit=False)
     result = ingest_export(spark, ws.data.detection_export(), f"{ws.folder}/typed_detections",
                            f"{ws.folder}/quarantine")
-    return read_parquet(spark, result.accepted_path, S.DETECTIONS)
+    return result.table.read()
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history of the table, the export and the newer feed, each detection once; returns it."""
+    data = DataDir(spark, data_dir)
+    return consolidate(spark, data.detections(), data.detection_export(), data.gateway_feed(),
+                       new_run_folder(spark, "history")).table.read()
 
 
 def etl_gateway_feed_window(spark: SparkSession, data_dir: str, start_ts=DEFAULT_START, end_ts=DEFAULT_END,

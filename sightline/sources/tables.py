@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline import schema as S
+from sightline.session import fix_snapshot
 
 
 class SchemaMismatch(ValueError):
@@ -26,12 +27,16 @@ def _describe(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def nothing_stored(error: AnalysisException) -> bool:
+    """True if a read failed because the folder is missing or has no files; other failures are real ones."""
+    return (error.getCondition() or "") in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _existing_schema(spark: SparkSession, path: str) -> T.StructType | None:
     try:
         return spark.read.parquet(path).schema
     except AnalysisException as exc:
-        condition = exc.getCondition() or ""
-        if condition in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if nothing_stored(exc):
             return None
         raise
 
@@ -81,7 +86,9 @@ class TargetTable:
             return self.spark.createDataFrame([], S.TARGET)
         try:
             return self.spark.read.schema(stored).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if not nothing_stored(exc):
+                raise
             # Only empty writes so far: the folder was never created.
             return self.spark.createDataFrame([], stored)
 
@@ -98,7 +105,9 @@ class TargetTable:
         folders = [f"{self.path}/{S.RUN_ID}={i}" for i in ids]
         try:
             return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if not nothing_stored(exc):
+                raise
             return self.read().where(F.col(S.RUN_ID).isin(ids))
 
     def row_counts(self, run_ids: list[int]) -> dict[int, int]:
@@ -174,6 +183,16 @@ class AuditTable:
         rows.select([F.col(f.name).cast(f.dataType) for f in S.AUDIT.fields]) \
             .coalesce(1).write.mode("append").parquet(self.path)
 
+    def put_rows(self, rows: DataFrame) -> None:
+        """Add audit rows in place of those with the same ids.
+
+        The table, a row per run, is written anew; its new rows are fixed in the
+        shared folder before the old files go.
+        """
+        fresh = rows.select([F.col(f.name).cast(f.dataType) for f in S.AUDIT.fields])
+        others = self.read().join(fresh.select("id"), "id", "left_anti").select(*S.AUDIT.names)
+        fix_snapshot(others.unionByName(fresh), "checkpoint").coalesce(1).write.mode("overwrite").parquet(self.path)
+
     def append(self, run_id: int, ts: dt.datetime, rows: int, duration_sec: float,
                cpu_percent: float | None = None, memory_mb: float | None = None) -> None:
         """Append one run's audit row: ts cut to the second, duration to one decimal."""
