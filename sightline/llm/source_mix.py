@@ -72,9 +72,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key
     tables = tables.select(F.col("source").alias(named), F.col("cdf").alias(cdf))
     drawn = _uniform(F.col(key), F.lit(seed))
     rows = plain.join(tables, F.col(source).eqNullSafe(F.col(named)))
-    repeats = free_name(docs, "repeats")
-    rows = rows.withColumn("u_" + repeats, drawn)
-    rows = rows.withColumn(repeats, F.size(F.filter(cdf, lambda c: c <= F.col("u_" + repeats))))
+    repeats, chance = free_name(docs, "repeats"), free_name(docs, "drawn_chance")
+    rows = rows.withColumn(chance, drawn)
+    rows = rows.withColumn(repeats, F.size(F.filter(cdf, lambda c: c <= F.col(chance))))
     rows = rows.where(F.col(repeats) > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(repeats))))
     rows = rows.withColumn(order, F.xxhash64(F.col(key), F.col("copy"), F.lit(seed + 1)))
     return (rows.select(*plain.columns, "copy", order).repartition(F.col(order))
