@@ -4,9 +4,13 @@ Learning counts words and triples of neighbouring words over the whole corpus in
 Spark; how many different words stand before each pair follows from the triples.
 The model is a folder of flat files: word hashes in order, with counts beside
 them; pair keys in order, with theirs; and the contexts, which are the first two
-words of triples, each with the words that follow it. Scoring tasks map the
-files into memory, so all workers of a machine share one copy and read only
-the parts they look up.
+words of triples, each with the words that follow it. Most counts are small and
+take one byte; the others are listed apart, with 64 bits each. Scoring tasks map
+the files into memory, so all workers of a machine share one copy of a file that
+it holds, and read only the parts they look up.
+
+Between tasks, sorted numbers travel as differences whose first bytes, second
+bytes and so on stand together, which compresses well.
 
 Tokens are a text's words with A-Z in lower case, then one end mark; the end
 mark also stands before the first word, which has no other context. The
@@ -132,14 +136,41 @@ def _mapped(path: str, dtype: type) -> np.ndarray:
     return map_array(path, dtype)
 
 
+#: The largest count that is kept in one byte; 255 stands for a count in the list of large ones.
+SMALL = 254
+
+
+@dataclass(frozen=True)
+class CountFiles:
+    """A file with a byte for each count, and one with the places and values of large counts."""
+
+    small: str
+    large: str
+
+    @classmethod
+    def write(cls, folder: str, name: str, counts: np.ndarray) -> CountFiles:
+        large = np.flatnonzero(counts > SMALL).astype(np.uint64)
+        return cls(write_array(folder, name, np.minimum(counts, SMALL + 1).astype(np.uint8)),
+                   write_array(folder, f"{name}-large", np.concatenate([large, counts[large.astype(np.int64)].astype(np.uint64)])))
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The counts at these places."""
+        found = _mapped(self.small, np.uint8)[places].astype(np.int64)
+        beyond = np.flatnonzero(found > SMALL)
+        if len(beyond):
+            large = _mapped(self.large, np.uint64).reshape(2, -1)
+            found[beyond] = large[1][np.searchsorted(large[0], places[beyond].astype(np.uint64))]
+        return found
+
+
 @dataclass(frozen=True)
 class ContextFiles:
-    """One part's contexts, in order, and the triples that they begin."""
+    """One part's contexts, in order, where the triples that each begins start, and those triples."""
 
     keys: str
-    facts: str
+    starts: str
     words: str
-    counts: str
+    counts: CountFiles
 
 
 @dataclass(frozen=True)
@@ -156,7 +187,7 @@ class Model:
     index: WordIndex
     facts: tuple[str, ...]
     pair_keys: tuple[str, ...]
-    pair_counts: tuple[str, ...]
+    pair_counts: tuple[CountFiles, ...]
     contexts: tuple[ContextFiles | None, ...]
 
     def _facts(self, numbers: np.ndarray) -> np.ndarray:
@@ -173,8 +204,7 @@ class Model:
         counts = np.zeros(len(keys), dtype=np.int64)
         for part, own in _by_part(keys, len(self.pair_keys)):
             at, there = _search(_mapped(self.pair_keys[part], np.uint64), keys[own])
-            if there.any():
-                counts[own] = np.where(there, _mapped(self.pair_counts[part], np.uint32)[at], 0)
+            counts[np.arange(own.start, own.stop)[there]] = self.pair_counts[part].at(at[there])
         return counts
 
     def _triples(self, keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,14 +218,19 @@ class Model:
             if files is None:
                 continue
             at, there = _search(_mapped(files.keys, np.uint64), keys[own])
-            own, at = np.arange(own.start, own.stop)[there], at[there]
-            facts = _mapped(files.facts, np.uint32).reshape(-1, len(CONTEXT_FACTS))
-            start, total, once, twice = facts[at].astype(np.int64).T
-            end = facts[at + 1, 0].astype(np.int64)
-            freed[own] = (d.one * once + d.two * twice + d.more * (end - start - once - twice)) / total
-            place, found = _search_ranges(_mapped(files.words, np.uint32), start, end, words[own])
-            count = np.where(found, _mapped(files.counts, np.uint32)[place], 0).astype(np.int64)
-            direct[own] = (count - d.of_counts(count)) / total
+            if not there.any():
+                continue
+            own, (at, same) = np.arange(own.start, own.stop)[there], np.unique(at[there], return_inverse=True)
+            starts = _mapped(files.starts, np.uint32)
+            start, end = starts[at].astype(np.int64), starts[at + 1].astype(np.int64)
+            # All counts of these contexts, one context after the other.
+            begins = np.concatenate([[0], np.cumsum(end - start)])
+            counts = files.counts.at(np.repeat(start - begins[:-1], end - start) + np.arange(begins[-1]))
+            total = np.add.reduceat(counts, begins[:-1])
+            freed[own] = (np.add.reduceat(d.of_counts(counts), begins[:-1]) / total)[same]
+            place, found = _search_ranges(_mapped(files.words, np.uint32), start[same], end[same], words[own])
+            count = np.where(found, files.counts.at(place), 0)
+            direct[own] = (count - d.of_counts(count)) / total[same]
         return direct, freed
 
     def score(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -231,8 +266,6 @@ class Model:
 #: Per word: its count; the different words before the pairs it begins, in all; the pairs it begins
 #: that have one such word, two, more; the words it follows.
 FACTS = ("count", "begun", "once", "twice", "often", "follows")
-#: Per context: where its words start in the file; its count; the triples it begins that occur once, twice.
-CONTEXT_FACTS = ("start", "total", "once", "twice")
 
 
 def _two_before(tokens: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -246,6 +279,29 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)) * np.uint64(SPREAD)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with bytes of the same weight side by side."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Buffer) -> np.ndarray:
+    count = int.from_bytes(packed[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], decompressed_size=8 * count, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The order of pair keys by word numbers, in which they are close together, and the keys in that order."""
+    pairs = keys * np.uint64(UNDO)
+    order = np.argsort(pairs)
+    return order, _packed(np.diff(pairs[order], prepend=np.uint64(0)))
+
+
+def _unpacked_keys(packed: pa.Buffer) -> np.ndarray:
+    return np.cumsum(_unpacked(packed), dtype=np.uint64) * np.uint64(SPREAD)
+
+
 def _whole_texts(tokens: pa.ListArray) -> Iterator[tuple[int, int, np.ndarray]]:
     """Row range and token hashes of whole texts, about CHUNK tokens at a time."""
     bounds, values = tokens.offsets.to_numpy(), tokens.values.to_numpy()
@@ -260,7 +316,7 @@ def _add_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tupl
     """Distinct triples in order: contexts, how many triples each begins, their words and counts."""
     distinct, place = np.unique(contexts, return_inverse=True)
     keys, counts = _sums(place.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64), counts)
-    sizes = np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=len(distinct)).astype(np.uint32)
+    sizes = np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=len(distinct))
     return distinct, sizes, keys.astype(np.uint32), counts
 
 
@@ -282,12 +338,15 @@ def _count_triples(index: WordIndex, parts: int):
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         contexts, words = (np.concatenate(x) for x in zip(*held))
-        contexts, sizes, words, counts = _add_up(contexts, words, np.ones(len(words), np.uint32))
-        starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        contexts, sizes, words, counts = _add_up(contexts, words, np.ones(len(words), np.uint64))
+        starts = np.concatenate([[0], np.cumsum(sizes)])
         rows = []
         for part, own in _by_part(contexts, parts):
-            inside = slice(starts[own.start], starts[own.stop])
-            rows.append((part, *[x.tobytes() for x in (contexts[own], sizes[own], words[inside], counts[inside])]))
+            order, keys = _packed_keys(contexts[own])
+            order += own.start
+            triples = np.repeat(starts[order] - np.cumsum(sizes[order]) + sizes[order], sizes[order])
+            triples += np.arange(len(triples))
+            rows.append((part, keys, *map(_packed, (sizes[order], words[triples], counts[triples]))))
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))],
             ["part", "contexts", "sizes", "words", "counts"])
@@ -299,22 +358,20 @@ def _merge_triples(folder: str, end: int):
     """Adds up one part's triples over all tasks and writes its files. ``end`` is the end mark's number."""
     def merge(group: pa.Table) -> pa.Table:
         part = group.column("part")[0].as_py()
-        contexts, sizes, words, counts = (
-            np.concatenate([np.frombuffer(b.as_buffer(), t) for b in group.column(c)])
-            for c, t in (("contexts", np.uint64), ("sizes", np.uint32), ("words", np.uint32), ("counts", np.uint32)))
-        contexts, sizes, words, counts = _add_up(np.repeat(contexts, sizes), words, counts)
-        starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        facts = np.zeros((len(starts), len(CONTEXT_FACTS)), dtype=np.uint32)  # the last row only says where the words end
-        facts[:, 0] = starts
-        for k, values in enumerate((counts, counts == 1, counts == 2), 1):
-            facts[:-1, k] = np.add.reduceat(values, starts[:-1], dtype=np.uint32)
+        contexts = np.concatenate([_unpacked_keys(b.as_buffer()) for b in group.column("contexts")])
+        sizes, words, counts = (np.concatenate([_unpacked(b.as_buffer()) for b in group.column(c)])
+                                for c in ("sizes", "words", "counts"))
+        contexts, sizes, words, counts = _add_up(np.repeat(contexts, sizes.astype(np.int64)), words, counts)
+        starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.uint32)
         # First words of texts are scored as pairs, so their triples say nothing of the discounts.
         inner = np.repeat(contexts != pair_keys(np.array([end]), np.array([end])), sizes)
-        few = np.bincount(np.minimum(counts[inner], 5), minlength=6)
+        few = np.bincount(np.minimum(counts[inner], 5).astype(np.int64), minlength=6)
+        written = CountFiles.write(folder, f"context-counts-{part}", counts)
         return pa.table({
             "part": pa.array([part], pa.int32()),
             **{name: [write_array(folder, f"context-{name}-{part}", values)] for name, values in (
-                ("keys", contexts), ("facts", facts), ("words", words), ("counts", counts))},
+                ("keys", contexts), ("starts", starts), ("words", words))},
+            "small": [written.small], "large": [written.large],
             "few": pa.array([few[1:5].tolist()], pa.list_(pa.int64()))})
 
     return merge
@@ -329,12 +386,15 @@ def _count_words_before(end: int, parts: int):
         for batch in batches:
             for row in batch.to_pylist():
                 contexts = map_array(row["keys"], np.uint64) * np.uint64(UNDO)
-                sizes = np.diff(map_array(row["facts"], np.uint32).reshape(-1, len(CONTEXT_FACTS))[:, 0])
-                second = np.repeat(contexts & np.uint64(2**32 - 1), sizes)
-                keys = pair_keys(second, map_array(row["words"], np.uint32))
-                values = np.where(second == end, map_array(row["counts"], np.uint32), 1).astype(np.uint32)
+                second = np.repeat(contexts & np.uint64(2**32 - 1), np.diff(map_array(row["starts"], np.uint32)))
+                keys, values = pair_keys(second, map_array(row["words"], np.uint32)), np.ones(len(second), np.uint64)
+                begins = np.flatnonzero(second == end)
+                values[begins] = CountFiles(row["small"], row["large"]).at(begins)
                 keys, values = _sums(keys, values)
-                rows = [(part, keys[own].tobytes(), values[own].tobytes()) for part, own in _by_part(keys, parts)]
+                rows = []
+                for part, own in _by_part(keys, parts):
+                    order, packed = _packed_keys(keys[own])
+                    rows.append((part, packed, _packed(values[own][order])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
                     ["part", "keys", "counts"])
@@ -347,20 +407,20 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.uint32)
+    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.uint64)
 
 
 def _merge_pairs(folder: str):
     """Adds up one part's pairs over all files of triples and writes its two files."""
     def merge(group: pa.Table) -> pa.Table:
         part = group.column("part")[0].as_py()
-        keys = np.concatenate([np.frombuffer(b.as_buffer(), np.uint64) for b in group.column("keys")])
-        counts = np.concatenate([np.frombuffer(b.as_buffer(), np.uint32) for b in group.column("counts")])
-        keys, counts = _sums(keys, counts)
-        few = np.bincount(np.minimum(counts, 5), minlength=6)
+        keys = np.concatenate([_unpacked_keys(b.as_buffer()) for b in group.column("keys")])
+        keys, counts = _sums(keys, np.concatenate([_unpacked(b.as_buffer()) for b in group.column("counts")]))
+        few = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)
+        written = CountFiles.write(folder, f"pair-counts-{part}", counts)
         return pa.table({
             "part": pa.array([part], pa.int32()), "keys": [write_array(folder, f"pair-keys-{part}", keys)],
-            "counts": [write_array(folder, f"pair-counts-{part}", counts)],
+            "small": [written.small], "large": [written.large],
             "few": pa.array([[len(keys), *few[1:5].tolist()]], pa.list_(pa.int64()))})
 
     return merge
@@ -369,8 +429,9 @@ def _merge_pairs(folder: str):
 def _pair_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From pair files: FACTS of each word but its count."""
     for batch in batches:
-        for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-            pairs, counts = map_array(keys, np.uint64) * np.uint64(UNDO), map_array(counts, np.uint32)
+        for row in batch.to_pylist():
+            pairs = map_array(row["keys"], np.uint64) * np.uint64(UNDO)
+            counts = CountFiles(row["small"], row["large"]).at(np.arange(len(pairs)))
             first, second = pairs >> np.uint64(32), pairs & np.uint64(2**32 - 1)
             ids, place = np.unique(np.concatenate([first, second]), return_inverse=True)
             begins, follows = place[:len(first)], place[len(first):]
@@ -430,19 +491,19 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
         _count_triples(index, parts), "part int, contexts binary, sizes binary, words binary, counts binary")
     triples = counted.groupBy("part").applyInArrow(
         _merge_triples(folder, end),
-        "part int, keys string, facts string, words string, counts string, few array<long>").collect()
-    contexts = {r.part: ContextFiles(r["keys"], r["facts"], r["words"], r["counts"]) for r in triples}
-    named = spark.createDataFrame([(c.keys, c.facts, c.words, c.counts) for c in contexts.values()],
-                                  "keys string, facts string, words string, counts string")
+        "part int, keys string, starts string, words string, small string, large string, few array<long>").collect()
+    contexts = {r.part: ContextFiles(r["keys"], r.starts, r.words, CountFiles(r.small, r.large)) for r in triples}
+    named = spark.createDataFrame([(c.keys, c.starts, c.words, c.counts.small, c.counts.large) for c in contexts.values()],
+                                  "keys string, starts string, words string, small string, large string")
     counted = named.repartition(max(1, len(contexts))).mapInArrow(
         _count_words_before(end, parts), "part int, keys binary, counts binary")
     files = counted.groupBy("part").applyInArrow(
-        _merge_pairs(folder), "part int, keys string, counts string, few array<long>").collect()
-    paths = {r.part: (r.keys, r.counts) for r in files}
+        _merge_pairs(folder), "part int, keys string, small string, large string, few array<long>").collect()
+    paths = {r.part: (r["keys"], CountFiles(r.small, r.large)) for r in files}
     empty = write_array(folder, "no-pairs", np.zeros(0))
     pairs, *few = (sum(r.few[k] for r in files) for k in range(5))
 
-    named = spark.createDataFrame([(r.keys, r.counts) for r in files], "keys string, counts string")
+    named = spark.createDataFrame([(r["keys"], r.small, r.large) for r in files], "keys string, small string, large string")
     begun = (named.repartition(max(1, len(files))).mapInArrow(
         _pair_facts, "id long, begun long, once long, twice long, often long, follows long")
         .groupBy("id").agg(*[F.sum(c).alias(c) for c in FACTS[1:]]))
@@ -456,8 +517,8 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
         word_discounts=d, pair_discounts=Discounts.of(*few),
         triple_discounts=Discounts.of(*(sum(r.few[k] for r in triples) for k in range(4))), index=index,
         facts=word_files(facts, "facts", FACTS),
-        pair_keys=tuple(paths.get(k, (empty, empty))[0] for k in range(parts)),
-        pair_counts=tuple(paths.get(k, (empty, empty))[1] for k in range(parts)),
+        pair_keys=tuple(paths.get(k, (empty, None))[0] for k in range(parts)),
+        pair_counts=tuple(paths.get(k, (None, CountFiles(empty, empty)))[1] for k in range(parts)),
         contexts=tuple(contexts.get(k) for k in range(parts)))
 
 
