@@ -5,13 +5,17 @@ are packed into as few sequences as possible. Pieces are dealt out in blocks of
 a bounded size. Several islands evolve packings of the same block: crossover
 takes well-filled sequences of one parent whole into a copy of the other,
 drops the other's sequences that hold the same pieces, and puts the displaced
-pieces back where they leave the least room. Between epochs each island's best
-packing migrates to the next island. An island stops early once it needs no
-more sequences than the pieces' total length asks for.
+pieces back where they leave the least room. The first packings take the pieces
+in random order, so well-filled sequences are for crossover to bring together.
+Between epochs each island's best packing migrates to the next island. An island
+stops once it needs no more sequences than the pieces' total length asks for, or
+when many children in a row bring no gain.
 
 Sequences that stay loosely filled at the end are gathered from all blocks and
-packed again together, until one block holds them all. A packing that is
-packed again starts from what it was, so it never gets worse.
+packed again together, until one block holds them all. Where most sequences stay
+loose, as with pieces of more than half a sequence, only the emptiest one of each
+block goes on. A packing that is packed again starts from what it was, so it
+never gets worse.
 
 A null or empty text still has its end token. Repeated rows are packed as
 documents of their own. An empty table gives an empty result.
@@ -22,7 +26,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,38 +44,50 @@ LOOSE = 0.99
 
 
 class _TokenBytes(dict):
-    """Token ids, as bytes, of runs of text between white space.
+    """Token ids, as bytes, of runs of text between white space, with A-Z in lower case.
 
     White space separates tokens, so a text's ids are those of its runs one
-    after the other, and runs repeat a lot. Plain words go straight to the
-    vocabulary's merges; anything else goes through the whole tokenizer.
+    after the other, and runs repeat a lot. Final stops and commas have tokens of
+    their own. Plain words go straight to the vocabulary's merges; anything else
+    goes through the whole tokenizer. Runs that were used lately stay known.
     """
 
-    PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
-    MOST = 400_000
+    LETTERS = "abcdefghijklmnopqrstuvwxyzß" + "".join(chr(c) for c in range(0xE0, 0x100) if c != 0xF7)
+    MOST = 600_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
+        self.before: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.written = {ord(c): letters.pre_tokenize_str(c)[0][0] for c in self.LETTERS}
+        self.plain = re.compile(f"[{self.LETTERS}]+")
 
     def __missing__(self, run: bytes) -> bytes:
-        if len(self) > self.MOST:
+        found = self.before.get(run)
+        if found is None:
+            text = run.decode()
+            word = text.rstrip(".,")
+            # Marks that follow other marks have tokens in common with them.
+            apart = word != text and word[-1:].isalnum()
+            found = self[word.encode()] + self[text[len(word):].encode()] if apart else self._tokenized(text)
+        if len(self) >= self.MOST:
+            self.before = dict(self)
             self.clear()
-        plain = self.PLAIN.fullmatch(run.decode())
-        if plain:
-            mapped = self.letters.pre_tokenize_str(plain[1].lower())[0][0]
-            ids = [t.id for t in self.model.tokenize(mapped)]
-            if plain[2]:
-                ids += self.tokenizer.encode(plain[2], add_special_tokens=False).ids
-        else:
-            ids = self.tokenizer.encode(run.decode(), add_special_tokens=False).ids
-        self[run] = found = np.array(ids, dtype="<u4").tobytes()
+        self[run] = found
         return found
 
+    def _tokenized(self, run: str) -> bytes:
+        lowered = run.lower()
+        if self.plain.fullmatch(lowered):
+            ids = [t.id for t in self.model.tokenize(lowered.translate(self.written))]
+        else:
+            ids = self.tokenizer.encode(run, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def _token_bytes(path: str) -> _TokenBytes:
@@ -81,7 +97,7 @@ def _token_bytes(path: str) -> _TokenBytes:
 def token_bytes(text: bytes, path: str) -> bytes:
     """The ids of a UTF-8 text, without special tokens, as little-endian 32-bit numbers."""
     known = _token_bytes(path)
-    return b"".join(map(known.__getitem__, text.split()))
+    return b"".join(map(known.__getitem__, text.lower().split()))
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, length: int, end: int, text: str = "text",
@@ -115,39 +131,41 @@ class _Bins:
     """Sequences being filled; finds the fullest one that still has room."""
 
     def __init__(self, lengths: np.ndarray, capacity: int):
-        self.lengths, self.capacity = lengths, capacity
+        self.lengths, self.capacity = lengths.tolist(), capacity
         self.items: list[list[int]] = []
+        self.room: list[int] = []
         self.by_room: dict[int, list[int]] = {}
         self.rooms = 0  # bit r is set if a sequence has room for r tokens
 
-    def add(self, items: list[int]) -> None:
+    def add(self, items: list[int], room: int | None = None) -> None:
         self.items.append(items)
-        self._put(len(self.items) - 1, self.capacity - int(self.lengths[items].sum()))
+        self.room.append(self.capacity - sum(self.lengths[i] for i in items) if room is None else room)
+        self._offer(len(self.items) - 1)
 
-    def _put(self, bin_: int, room: int) -> None:
-        self.by_room.setdefault(room, []).append(bin_)
-        self.rooms |= 1 << room
+    def _offer(self, bin_: int) -> None:
+        self.by_room.setdefault(self.room[bin_], []).append(bin_)
+        self.rooms |= 1 << self.room[bin_]
 
-    def best_fit(self, items: Iterator[int]) -> _Bins:
+    def best_fit(self, items: Iterable[int]) -> _Bins:
         """Put each item where it leaves the least room, or in a new sequence."""
         for item in items:
-            length = int(self.lengths[item])
+            length = self.lengths[item]
             fitting = self.rooms >> length
             if not fitting:
-                self.add([item])
+                self.add([item], self.capacity - length)
                 continue
             room = length + (fitting & -fitting).bit_length() - 1
             bin_ = self.by_room[room].pop()
             if not self.by_room[room]:
                 self.rooms ^= 1 << room
             self.items[bin_].append(item)
-            self._put(bin_, room - length)
+            self.room[bin_] = room - length
+            self._offer(bin_)
         return self
 
-    def cost(self) -> tuple[int, float]:
+    def cost(self) -> tuple[int, int]:
         """Fewer sequences are better, then fuller and emptier ones rather than even ones."""
-        fills = np.array([self.lengths[items].sum() for items in self.items]) / self.capacity
-        return len(self.items), -float((fills**2).sum())
+        return len(self.room), -sum((self.capacity - r)**2 for r in self.room)
 
 
 def cross(one: _Bins, other: _Bins, draw: np.random.Generator) -> _Bins:
@@ -156,54 +174,56 @@ def cross(one: _Bins, other: _Bins, draw: np.random.Generator) -> _Bins:
     A few of the first one's sequences are also taken apart at random, so that
     parents that are much alike still have new children.
     """
-    fills = np.array([other.lengths[items].sum() for items in other.items])
-    order = np.argsort(-fills)[:max(1, len(fills) // 2)]
-    taken = order[draw.random(len(order)) < 0.5]
-    child = _Bins(one.lengths, one.capacity)
-    held = np.zeros(len(one.lengths), dtype=bool)
+    order = np.argsort(other.room, kind="stable")[:max(1, len(other.room) // 2)]
+    taken = order[draw.random(len(order)) < 0.5].tolist()
+    lengths = np.array(one.lengths)
+    child = _Bins(lengths, one.capacity)
     for b in taken:
-        child.add(list(other.items[b]))
-        held[other.items[b]] = True
+        child.add(list(other.items[b]), other.room[b])
+    held = {i for b in taken for i in other.items[b]}
     displaced = []
-    for items in one.items:
-        if held[items].any() or draw.random() < 0.1:
-            displaced += [i for i in items if not held[i]]
+    for items, room, apart in zip(one.items, one.room, (draw.random(len(one.items)) < 0.1).tolist()):
+        if apart or not held.isdisjoint(items):
+            displaced += [i for i in items if i not in held]
         else:
-            child.add(list(items))
+            child.add(list(items), room)
     blur = draw.uniform(0.8, 1, len(displaced))
-    order = np.argsort(-one.lengths[displaced] * blur) if displaced else []
+    order = np.argsort(-lengths[displaced] * blur) if displaced else []
     return child.best_fit([displaced[i] for i in order])
 
 
 def evolve(lengths: np.ndarray, parents: list[list[list[int]]], capacity: int, seed: int,
-           population: int = 4, generations: int = 12) -> _Bins:
-    """The best packing found for pieces of these lengths, starting from the parents."""
+           population: int = 4, patience: int = 12, spare: int = 0) -> _Bins:
+    """The best packing found for pieces of these lengths, starting from the parents.
+
+    It ends at ``spare`` more than the least number of sequences that can hold the
+    pieces, or after ``patience`` children without a gain.
+    """
     draw = np.random.default_rng(seed)
-    least = -(-int(lengths.sum()) // capacity)
+    least = -(-int(lengths.sum()) // capacity) + spare
     pool = []
     for parent in parents:
         pool.append(_Bins(lengths, capacity))
         for items in parent:
             pool[-1].add(items)
-    while len(pool) < population and (not pool or min(p.cost() for p in pool)[0] > least):
-        # The first by falling length; the others with the lengths blurred, so that they differ.
-        blur = draw.uniform(1 - 0.2 * bool(pool), 1, len(lengths))
-        pool.append(_Bins(lengths, capacity).best_fit(np.argsort(-lengths * blur, kind="stable").tolist()))
+    while len(pool) < population and (not parents or min(p.cost() for p in pool)[0] > least):
+        pool.append(_Bins(lengths, capacity).best_fit(draw.permutation(len(lengths)).tolist()))
     pool.sort(key=_Bins.cost)
-    for _ in range(generations):
-        if pool[0].cost()[0] <= least:
-            break
+    idle = 0
+    while pool[0].cost()[0] > least and idle < patience:
+        best = pool[0].cost()
         one, other = draw.choice(len(pool), 2)
         child = cross(pool[one], pool[other], draw)
         # Packings of equal cost are mostly the same one; the newest of them stays.
         pool = sorted({p.cost(): p for p in [*pool, child]}.values(), key=_Bins.cost)[:population]
+        idle = 0 if pool[0].cost() < best else idle + 1
     return pool[0]
 
 
-_EVOLVED = "block long, island int, item long, length long, bin long, bins long, fullness double"
+_EVOLVED = "block long, island int, item long, length long, bin long, bins long, fullness long"
 
 
-def _evolve_island(capacity: int):
+def _evolve_island(capacity: int, spare: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         pieces = group.drop_duplicates("item").sort_values("item")
         items, lengths = pieces["item"].to_numpy(), pieces["length"].to_numpy()
@@ -212,8 +232,8 @@ def _evolve_island(capacity: int):
             at = np.searchsorted(items, packing["item"].to_numpy())
             parents.append([list(x) for x in pd.Series(at).groupby(packing["bin"].to_numpy()).agg(list)])
         block, island = int(group["block"].iloc[0]), int(group["island"].iloc[0])
-        best = evolve(lengths, parents, capacity, seed=block * 31 + island)
-        bins, fullness = best.cost()
+        best = evolve(lengths, parents, capacity, seed=block * 31 + island, spare=spare)
+        bins, fullness = best.cost()  # equal counts are told apart by the second
         own = np.zeros(len(items), dtype=np.int64)
         for number, held in enumerate(best.items):
             own[held] = number
@@ -222,15 +242,16 @@ def _evolve_island(capacity: int):
     return run
 
 
-def _pack_blocks(pieces: DataFrame, capacity: int, islands: int, epochs: int) -> DataFrame:
+def _pack_blocks(pieces: DataFrame, capacity: int, islands: int, epochs: int, spare: int) -> DataFrame:
     """(item, length, block, bin): the best island's packing of each block.
 
+    One sequence to spare is enough where loose ones are packed again later.
     ``pieces`` has item, length, block, and the bin the piece is in so far (-1: none).
     """
     state = pieces.select("block", "item", "length", "bin", F.lit(0).alias("origin"),
                           F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"))
     for epoch in range(epochs):
-        evolved = staged(state.groupBy("block", "island").applyInPandas(_evolve_island(capacity), _EVOLVED), "islands")
+        evolved = staged(state.groupBy("block", "island").applyInPandas(_evolve_island(capacity, spare), _EVOLVED), "islands")
         # Each island goes on with its own best packing and that of the island before it.
         state = evolved.select("block", "item", "length", "bin", F.col("island").alias("origin"), F.explode(
             F.array("island", F.pmod(F.col("island") + 1, F.lit(islands)))).alias("island"))
@@ -247,7 +268,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, islands: int = 2, epochs: int
     while count:
         blocks = -(-count // BLOCK)
         packed = staged(_pack_blocks(left.withColumn("block", F.pmod(F.xxhash64(group, F.lit(turn)), F.lit(blocks))),
-                                     capacity, islands, epochs), "packed")
+                                     capacity, islands, epochs, spare=int(blocks > 1)), "packed")
         # A number of its own for each sequence: turn, block and bin.
         packed = packed.withColumn("sequence_id", F.lit(turn << 56) + F.col("block") * (1 << 16) + F.col("bin"))
         if blocks == 1:
@@ -256,8 +277,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, islands: int = 2, epochs: int
         packed = staged(packed.join(fills, "sequence_id"), "packed")
         loose = F.col("fill") < LOOSE * capacity
         again = packed.where(loose).count()
-        if again > 0.7 * count:  # most are loose: another turn would change little
-            return settled.union(packed.select("item", "sequence_id"))
+        if again > 0.7 * count:
+            emptiest = packed.groupBy("block").agg(F.min(F.struct("fill", "sequence_id"))["sequence_id"].alias("emptiest"))
+            packed = staged(packed.join(emptiest, "block"), "packed")
+            loose = F.col("sequence_id") == F.col("emptiest")
+            again = packed.where(loose).count()
         settled = settled.union(packed.where(~loose).select("item", "sequence_id"))
         left = packed.where(loose).select("item", "length", F.col("sequence_id").alias("bin"))
         count, turn, group = again, turn + 1, F.col("bin")

@@ -265,7 +265,7 @@ def test_packing_keeps_every_token_once(odd, empty):
 def test_evolution_finds_a_perfect_packing():
     # Thirds that only fill a sequence in the right company.
     lengths = np.array([50, 30, 20, 45, 35, 20, 60, 25, 15, 40, 40, 20])
-    assert len(evolve(lengths, [], 100, seed=1, generations=300).items) == 4
+    assert len(evolve(lengths, [], 100, seed=1, patience=300).items) == 4
 
 
 def test_shards_move_rows_only_to_the_new_one(odd, empty, spark):
