@@ -4,7 +4,8 @@ Each line is judged on its own by three groups of rules:
 
 * punctuation - symbol characters or exclamation marks are many for the
   words of the line;
-* navigation - the line is a menu, a row of short entries between bars;
+* navigation - the line is a menu, a row of short entries between bars, or
+  one of several short lines in a row none of which ends like a sentence;
 * boilerplate - the line is a licence, copyright, cookie or script notice.
 
 Lines that fail are removed. A document is rejected when the kept lines hold
@@ -31,6 +32,12 @@ from sightline.llm.text import bind, free_name, split_words
 #: Characters counted as symbols.
 SYMBOLS = "[#*$%&|<>]"
 
+#: A short notice under any licence, such as one that names it between these words.
+LICENCE = r"\b(under|by) (the|an?) .{0,60}\blicen[cs]e\b"
+
+#: How the last line of a sentence ends, closing marks aside.
+SENTENCE_END = "[.!?:;,…]['\"”’»)]*\\s*$"
+
 #: Lower-case wording of lines that belong to a site or a licence, not to the text.
 BOILERPLATE = (
     "licensed under", "all rights reserved", "terms of use", "terms of service",
@@ -47,7 +54,9 @@ class LineRules:
     max_repeat_percent: int = 50
     max_symbols_per_word: float = 0.5
     max_shouts_per_word: float = 0.5
-    min_menu_bars: int = 3
+    min_menu_bars: int = 2
+    max_entry_words: int = 3
+    min_entries: int = 4
     min_bars_per_word: float = 0.3
     max_boilerplate_words: int = 60
     min_kept_share: float = 0.6
@@ -60,7 +69,25 @@ def count_matches(text: Column, pattern: str) -> Column:
 
 def has_boilerplate(lowered: Column) -> Column:
     """True if a lower-case text has any of the boilerplate phrases."""
-    return reduce(Column.__or__, (F.contains(lowered, F.lit(phrase)) for phrase in BOILERPLATE))
+    return reduce(Column.__or__, (F.contains(lowered, F.lit(phrase)) for phrase in BOILERPLATE)) | (
+        F.contains(lowered, F.lit("licen")) & lowered.rlike(LICENCE))
+
+
+def without_entry_runs(lines: Column, rules: LineRules) -> Column:
+    """The lines without runs of short ones that are menu entries, one to a line."""
+    def entry(line: Column) -> Column:
+        return (F.size(split_words(line)) <= rules.max_entry_words) & ~line.rlike(SENTENCE_END)
+
+    def outside(entries: Column) -> Column:
+        def in_run(i: Column) -> Column:
+            around = [reduce(Column.__and__, (F.coalesce(F.get(entries, i + (first + k)), F.lit(False))
+                                              for k in range(rules.min_entries)))
+                      for first in range(1 - rules.min_entries, 1)]
+            return reduce(Column.__or__, around)
+
+        return F.filter(lines, lambda line, i: ~in_run(i))
+
+    return F.when(F.size(lines) >= rules.min_entries, bind(F.transform(lines, entry), outside)).otherwise(lines)
 
 
 def line_passes(line: Column, rules: LineRules) -> Column:
@@ -132,10 +159,11 @@ def assess_documents(docs: DataFrame, text: str = "text", rules: LineRules = Lin
     rows = docs.select(*others, F.coalesce(F.col(text), F.lit("")).alias(body))
     rows = rows.withColumns({words: split_words(F.col(body)), lowered: F.lower(body)})
     rows = rows.withColumn(lines, F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
-    # Most texts have neither marks nor notices: all of their lines pass.
+    rows = rows.withColumn(passed, without_entry_runs(F.col(lines), rules))
+    # Most texts have neither marks nor notices: all of their other lines pass.
     suspect = F.col(body).rlike(r"[#*$%&|<>!]") | has_boilerplate(F.col(lowered))
-    rows = rows.withColumn(passed, F.when(suspect, F.filter(F.col(lines), lambda x: line_passes(x, rules)))
-                           .otherwise(F.col(lines)))
+    rows = rows.withColumn(passed, F.when(suspect, F.filter(F.col(passed), lambda x: line_passes(x, rules)))
+                           .otherwise(F.col(passed)))
     rows = rows.withColumns({
         "n_words": F.size(words).cast("long"),
         "word_chars": F.char_length(F.array_join(words, "")).cast("long"),

@@ -37,7 +37,7 @@ LETTERS = 500_000
 
 
 def letter_runs(text: Column) -> Column:
-    """The runs of Latin letters (A-Z, a-z and U+00C0 to U+00FF) of a text, with A-Z in lower case."""
+    """The runs of Latin letters (A-Z, a-z and U+00C0 to U+00FF) of a text, with A-Z in lower case; null for a null text."""
     return F.regexp_extract_all(lower_ascii(text), F.lit("[a-zÀ-ÿ]+"), F.lit(0))
 
 

@@ -71,6 +71,15 @@ def test_quality_counts_match_a_plain_reading(odd, empty):
     assert assess_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("line", [
+    "### ### ### ###", "wow ! ! !", "For | heretion | ed.", "Home\nNews from here\nSport\nLog in", "© us. All rights reserved.",
+    "Released under the MIT License."])
+def test_each_line_rule_removes_its_lines_alone(spark, line):
+    good = "A line of prose, which ends as one does.\nTwo words\nShort."
+    rows = spark.createDataFrame([(f"{good}\n{line}\n{PROSE}",), (f"{good}\n{PROSE}",)], "text string")
+    assert [r.clean_text for r in assess_documents(rows).collect()] == [f"{good}\n{PROSE}"] * 2
+
+
 def test_simhash_groups_match_all_pairs(spark):
     draw = np.random.default_rng(1)
     base = draw.integers(-2**63, 2**63 - 1, 40)
@@ -243,6 +252,32 @@ def test_mix_reaches_its_shares_and_repeats_itself(spark, odd, empty):
     assert mix_sources(empty, tempered_weights(empty)).count() == 0
 
 
+def test_mix_draws_by_inverting_the_distribution_and_keeps_all_columns(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 100, "a").otherwise("b").alias("source"),
+                                   F.lit("mine").alias("u_repeats"), F.lit("mine").alias("repeats"))
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    mixed = mix_sources(docs, weights)
+    assert mixed.where("u_repeats <> 'mine' or repeats <> 'mine'").isEmpty() and mixed.columns == [*docs.columns, "copy"]
+    drawn = docs.select("doc_id", (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(0)), 11) / 2.0**53).alias("u")).collect()
+    found = Counter(r.doc_id for r in mixed.collect())
+    for doc_id, u in drawn:
+        rate, times, term = (200 / 100 if doc_id < 100 else 200 / 300), 0, None
+        term = total = np.exp(-rate)
+        while total <= u:
+            times += 1
+            term *= rate / times
+            total += term
+        assert found[doc_id] == times
+
+
+def test_model_counts_go_beyond_32_bits(spark):
+    counts = np.array([1, 254, 255, 2**33, 3], dtype=np.uint64)
+    files = kneser_ney.CountFiles.write(new_run_folder(spark, "counts"), "counts", counts)
+    assert files.at(np.array([3, 0, 2, 1, 3])).tolist() == [2**33, 1, 255, 254, 2**33]
+    contexts, sizes, words, sums = kneser_ney._add_up(np.array([7, 7, 5], np.uint64), np.array([1, 1, 2]), counts[[3, 3, 0]])
+    assert (contexts.tolist(), sizes.tolist(), words.tolist(), sums.tolist()) == ([5, 7], [1, 1], [2, 1], [1, 2**34])
+
+
 def test_packing_keeps_every_token_once(odd, empty):
     from tokenizers import Tokenizer
 
