@@ -18,7 +18,7 @@ from sightline.functions.text import (
     timestamp_text_malformed,
 )
 from sightline.functions.address import address_digit as address_digit_column
-from sightline.operators import movement, profile, sketches
+from sightline.operators import movement, outage, profile, sketches
 from sightline.operators.enrich import enrich, key_level, transmitter_metrics as _metrics
 from sightline.operators.funnel import rule_funnel as _funnel
 from sightline.operators.funnel import rule_set_funnels, transmitter_level
@@ -302,6 +302,16 @@ def receiver_handovers(spark: SparkSession, data_dir: str, gap_minutes: int = 30
     return movement.receiver_handovers(DataDir(spark, data_dir).detections(), gap_minutes)
 
 
+def peak_occupancy_by_day(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Per day, how many personal devices were near at the same time, at most and on average."""
+    return movement.peak_occupancy_by_day(DataDir(spark, data_dir).detections(), gap_minutes)
+
+
+def receiver_outage_impact(spark: SparkSession, data_dir: str, period_minutes: int = 60) -> DataFrame:
+    """Per receiver, what runs over the whole history would lose without it."""
+    return outage.receiver_outage_impact(DataDir(spark, data_dir).detections(), period_minutes)
+
+
 # ------------------------------------------------------------------ text export
 
 
