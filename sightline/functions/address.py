@@ -7,6 +7,8 @@ often randomised, device address.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def canonical_address(transmitter: Column | str) -> Column:
     """Spaces trimmed at both ends and lower-cased; used only to find variants."""
     c = F.col(transmitter) if isinstance(transmitter, str) else transmitter
     return F.lower(F.trim(c))
+
+
+def plain_id(name: Column | str) -> Column:
+    """An id without spaces at either end and with A-Z in lower case."""
+    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)

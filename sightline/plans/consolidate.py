@@ -7,14 +7,14 @@ hold it, stored by day.
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline import schema as S
+from sightline.functions.address import plain_id
 from sightline.plans.ingest import REASON, accepted_rows, rejected_rows, validate_export
 from sightline.sources.history import DayTable
 
@@ -24,11 +24,6 @@ HISTORY = T.StructType([*S.DETECTIONS.fields, T.StructField("copies", T.LongType
 ADDRESS_DIGITS = 12
 
 
-def plain_id(name: str) -> Column:
-    """An id without spaces at either end and with A-Z in lower case."""
-    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
-
-
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Feed rows with a reason, which is null for those that can be detections."""
     no_whole_rssi = F.col(S.RSSI).isNotNull() & F.col(S.RSSI).try_cast("int").isNull()

@@ -24,8 +24,10 @@ from sightline.operators.rules import STANDARD_RULES, Rule, load_rule_set
 from sightline.operators.window import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
 from sightline.plans import periods
 from sightline.plans.consolidate import consolidate
+from sightline.plans.erasure import erase_device
 from sightline.plans.ingest import ingest_export
 from sightline.plans.job import RunResult, run_window_job
+from sightline.plans.register import TransmitterRegister
 from sightline.session import new_run_folder
 from sightline.sources.files import DataDir
 from sightline.sources.tables import AuditTable, TargetTable
@@ -176,6 +178,23 @@ def reload_late_hours(spark: SparkSession, data_dir: str, loaded_at="2025-03-15
     return ws.target.read().drop(S.RUN_ID).withColumn(S.PERIOD_START, period_start(S.TS, 60))
 
 
+def refresh_transmitter_register(spark: SparkSession, data_dir: str, loaded_at="2025-03-15 00:00:00",
+                                 as_of="2025-03-16 00:00:00") -> DataFrame:
+    """Add the feed's deliveries after loaded_at, up to as_of, to the register of transmitters; returns all of it."""
+    feed = DataDir(spark, data_dir).gateway_feed()
+    register = TransmitterRegister(spark, new_run_folder(spark, "register"))
+    register.update(feed, loaded_at)
+    register.update(feed, as_of)
+    return register.read()
+
+
+def erase_transmitter(spark: SparkSession, data_dir: str, address: str = "c2a5d04e91b7") -> DataFrame:
+    """Write every table anew without one device, in all spellings of its address; returns what went."""
+    data = DataDir(spark, data_dir)
+    sources = {"detections": data.detections(), "detection_export": data.detection_export(), "gateway_feed": data.gateway_feed()}
+    return erase_device(spark, sources, data.enriched_detections(), data.run_audit(), address, new_run_folder(spark, "erasure"))
+
+
 def etl_by_period(spark: SparkSession, data_dir: str, period_minutes: int = 60) -> DataFrame:
     """Every period of history enriched and filtered as its own run; returns the kept rows.
 
