@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.files import map_array, write_array
-from sightline.llm.text import free_name, lower_ascii, split_words, staged
+from sightline.llm.text import brief_shuffles, free_name, lower_ascii, split_words, staged
 from sightline.session import new_run_folder
 
 #: Stands for the end of a text among the word hashes.
@@ -473,6 +473,11 @@ def _number_words(documents: DataFrame) -> tuple[DataFrame, list[int]]:
 
 def learn(texts: DataFrame, text: str = "text") -> Model:
     """The model learned from every row's text; its files lie in the session's shared folder."""
+    with brief_shuffles(texts.sparkSession):
+        return _learn(texts, text)
+
+
+def _learn(texts: DataFrame, text: str) -> Model:
     spark = texts.sparkSession
     folder = new_run_folder(spark, "kneser-ney")
     documents = texts.select(tokens(F.col(text)).alias("tokens"))

@@ -7,9 +7,10 @@ feed, vertical tab, form feed, carriage return). A null text has no words.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.session import new_run_folder
@@ -62,3 +63,20 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     folder = new_run_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Jobs of tables made inside leave no shuffle files behind.
+
+    For a chain of jobs that each write their result, so that nothing reads a
+    shuffle again. Without it the files stay until the session's next clean-up,
+    and those of the whole chain add up on the executors' disks.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
