@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from functools import lru_cache
+from typing import IO
 
 import numpy as np
 from pyarrow import fs
@@ -24,22 +26,28 @@ def write_array(folder: str, name: str, array: np.ndarray) -> str:
     return path
 
 
+@lru_cache(maxsize=4096)
+def _local_copy(path: str) -> IO[bytes]:
+    """A nameless local file with the bytes of a file on a remote store; it goes when the process drops it."""
+    system, inner = fs.FileSystem.from_uri(path)
+    local = tempfile.TemporaryFile()
+    with system.open_input_stream(inner, compression=None) as source:
+        while block := source.read(1 << 24):
+            local.write(block)
+    local.flush()
+    return local
+
+
 def map_array(path: str, dtype: type) -> np.ndarray:
     """The file's values as an array that the system reads in as they are used.
 
-    A file on a remote store is first copied to a nameless local file, which
-    goes when the process closes it.
+    They count toward the process's memory only as long as the array is held;
+    mapping a file again is cheap. A file on a remote store is copied once.
     """
     system, inner = fs.FileSystem.from_uri(path)
     if system.get_file_info(inner).size == 0:
         return np.zeros(0, dtype=dtype)
-    if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(inner, dtype=dtype, mode="r")
-    with tempfile.TemporaryFile() as local, system.open_input_stream(inner, compression=None) as source:
-        while block := source.read(1 << 24):
-            local.write(block)
-        local.flush()
-        return np.memmap(local, dtype=dtype, mode="r")
+    return np.memmap(inner if isinstance(system, fs.LocalFileSystem) else _local_copy(path), dtype=dtype, mode="r")
 
 
 def read_array(path: str, dtype: type) -> np.ndarray:

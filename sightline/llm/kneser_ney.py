@@ -27,7 +27,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -126,16 +125,11 @@ class WordIndex:
         """The number of each hash, -1 for unknown words. The hashes must be sorted."""
         found = np.full(len(hashes), -1, dtype=np.int64)
         for part, own in _by_part(hashes, len(self.paths)):
-            at, there = _search(_mapped(self.paths[part], np.uint64), hashes[own])
+            at, there = _search(map_array(self.paths[part], np.uint64), hashes[own])
             found[own] = np.where(there, at + self.firsts[part], -1)
         return found
 
 
-@lru_cache(maxsize=4096)
-def _mapped(path: str, dtype: type) -> np.ndarray:
-    return map_array(path, dtype)
-
-
 #: The largest count that is kept in one byte; 255 stands for a count in the list of large ones.
 SMALL = 254
 
@@ -155,10 +149,10 @@ class CountFiles:
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The counts at these places."""
-        found = _mapped(self.small, np.uint8)[places].astype(np.int64)
+        found = map_array(self.small, np.uint8)[places].astype(np.int64)
         beyond = np.flatnonzero(found > SMALL)
         if len(beyond):
-            large = _mapped(self.large, np.uint64).reshape(2, -1)
+            large = map_array(self.large, np.uint64).reshape(2, -1)
             found[beyond] = large[1][np.searchsorted(large[0], places[beyond].astype(np.uint64))]
         return found
 
@@ -196,14 +190,14 @@ class Model:
         part = np.searchsorted(np.array(self.index.firsts), numbers, side="right") - 1
         for k in np.unique(part[numbers >= 0]):
             own = np.flatnonzero((part == k) & (numbers >= 0))
-            found[own] = _mapped(self.facts[k], np.int64).reshape(-1, len(FACTS))[numbers[own] - self.index.firsts[k]]
+            found[own] = map_array(self.facts[k], np.int64).reshape(-1, len(FACTS))[numbers[own] - self.index.firsts[k]]
         return found
 
     def _pair_counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each pair key, which must be sorted."""
         counts = np.zeros(len(keys), dtype=np.int64)
         for part, own in _by_part(keys, len(self.pair_keys)):
-            at, there = _search(_mapped(self.pair_keys[part], np.uint64), keys[own])
+            at, there = _search(map_array(self.pair_keys[part], np.uint64), keys[own])
             counts[np.arange(own.start, own.stop)[there]] = self.pair_counts[part].at(at[there])
         return counts
 
@@ -217,18 +211,18 @@ class Model:
             files = self.contexts[part]
             if files is None:
                 continue
-            at, there = _search(_mapped(files.keys, np.uint64), keys[own])
+            at, there = _search(map_array(files.keys, np.uint64), keys[own])
             if not there.any():
                 continue
             own, (at, same) = np.arange(own.start, own.stop)[there], np.unique(at[there], return_inverse=True)
-            starts = _mapped(files.starts, np.uint32)
+            starts = map_array(files.starts, np.uint32)
             start, end = starts[at].astype(np.int64), starts[at + 1].astype(np.int64)
             # All counts of these contexts, one context after the other.
             begins = np.concatenate([[0], np.cumsum(end - start)])
             counts = files.counts.at(np.repeat(start - begins[:-1], end - start) + np.arange(begins[-1]))
             total = np.add.reduceat(counts, begins[:-1])
             freed[own] = (np.add.reduceat(d.of_counts(counts), begins[:-1]) / total)[same]
-            place, found = _search_ranges(_mapped(files.words, np.uint32), start[same], end[same], words[own])
+            place, found = _search_ranges(map_array(files.words, np.uint32), start[same], end[same], words[own])
             count = np.where(found, files.counts.at(place), 0)
             direct[own] = (count - d.of_counts(count)) / total[same]
         return direct, freed
