@@ -114,8 +114,9 @@ class TargetTable:
         """How many rows each of these runs has in the table, without runs that have none."""
         if not run_ids or not self.exists():
             return {}
-        found = self.read().where(F.col(S.RUN_ID).isin([int(i) for i in run_ids])).groupBy(S.RUN_ID).count()
-        return {int(r[0]): int(r[1]) for r in found.collect()}
+        wanted = {int(i) for i in run_ids}
+        found = self.read().where(F.col(S.RUN_ID).between(min(wanted), max(wanted))).groupBy(S.RUN_ID).count()
+        return {int(r[0]): int(r[1]) for r in found.collect() if r[0] in wanted}
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, creating the table if missing; refuse rows of another shape."""
@@ -171,8 +172,9 @@ class AuditTable:
         """The audited row count of those of these runs that have an audit row."""
         if not run_ids:
             return {}
-        found = self.read().where(F.col("id").isin([int(i) for i in run_ids]))
-        return {int(r[0]): int(r[1] or 0) for r in found.groupBy("id").agg(F.max("rows")).collect()}
+        wanted = {int(i) for i in run_ids}
+        found = self.read().where(F.col("id").between(min(wanted), max(wanted))).groupBy("id").agg(F.max("rows"))
+        return {int(r[0]): int(r[1] or 0) for r in found.collect() if r[0] in wanted}
 
     def ids_present(self, run_ids: list[int]) -> set[int]:
         """Which of these run ids already have an audit row."""
