@@ -137,12 +137,11 @@ class TargetTable:
     def replace_runs(self, rows: DataFrame) -> None:
         """Replace the partitions of the run ids present in rows (dynamic overwrite).
 
-        Rows are range-partitioned by (run id, time) first, so each task
-        writes into one or two run folders: the file count stays near the
-        task count plus the run count instead of their product.
+        Rows are dealt out by run id first, so a run's rows lie in few files;
+        adaptive execution shares a run with many rows among tasks.
         """
         self.check_compatible(rows)
-        (rows.repartitionByRange(S.RUN_ID, S.TS)
+        (rows.hint("rebalance", S.RUN_ID)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(S.RUN_ID).parquet(self.path))
         self._wrote(rows)

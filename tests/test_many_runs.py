@@ -64,3 +64,17 @@ def test_catch_up_loads_shared_bound_rows_twice(spark):
     assert result.done == [1, 2] and per_run == {1: 2, 2: 2}
     on_bound = target.read().where(F.col(S.TS) == ntz_literal(t0 + dt.timedelta(hours=1)))
     assert on_bound.count() == 2
+
+
+def test_replacing_runs_computes_their_rows_once(spark, sf0001):
+    target, _ = _tables(spark, "once")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = DataDir(spark, sf0001).enriched_detections()
+    target.replace_runs(rows.mapInArrow(count, rows.schema))
+    assert target.read().count() == seen.value > 0
