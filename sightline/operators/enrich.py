@@ -7,10 +7,11 @@ ids compare exactly, so case and space variants stay apart.
 
 Attaching the metrics back to each detection is the one shuffle-heavy step.
 The metrics are aggregated first, which leaves one row per transmitter and map
-task to shuffle, and joined back on the transmitter, nulls included. The
-planner broadcasts the metrics if they are small; otherwise both sides are
-dealt out for the join, where adaptive execution splits a beacon's rows over
-several tasks.
+task to shuffle, and joined back on the transmitter, nulls included. Each task
+holds its transmitters' metrics and lets the detections pass by unsorted, so a
+beacon with very many rows needs no more memory than any other transmitter.
+Within groups, such as periods, a beacon has fewer rows, and the planner
+chooses the join.
 """
 
 from __future__ import annotations
@@ -87,6 +88,8 @@ def attach_metrics(rows: DataFrame, keys: list[str] | None = None, whole_groups:
         metrics = without_null_rssi(metrics, whole_groups)
     metrics = metrics.select(
         *[F.col(k).alias("__m_" + k) for k in keys], *[F.col(c).alias("__m_" + c) for c in S.METRIC_COLUMNS])
+    if keys == [S.TRANSMITTER]:
+        metrics = metrics.hint("shuffle_hash")
     joined = rows.join(metrics, _null_safe_on(rows, metrics, keys, "__m_"),
                        "inner" if whole_groups else "left")
     return joined.select(*[rows[c] for c in rows.columns],
