@@ -22,6 +22,8 @@ HISTORY = T.StructType([*S.DETECTIONS.fields, T.StructField("copies", T.LongType
                         T.StructField("sources", T.ArrayType(T.StringType()))])
 #: Hexadecimal digits of a receiver's address, at least.
 ADDRESS_DIGITS = 12
+#: Parts that a day's detections are shared out in.
+DAY_PARTS = 16
 
 
 def validate_feed(feed: DataFrame) -> DataFrame:
@@ -45,20 +47,34 @@ class History:
     set_aside: str
 
 
+def each_once(sources: dict[str, DataFrame]) -> DataFrame:
+    """Each detection of the named sources once, with its copies and the names of the sources that hold it.
+
+    A task has the rows of a few days only.
+    """
+    rows = None
+    for place, found in enumerate(sources.values()):
+        own = found.select(*S.DETECTION_COLUMNS).withColumns({c: plain_id(c) for c in (S.TRANSMITTER, S.RECEIVER)})
+        own = own.withColumn("source", F.lit(1 << place))
+        rows = own if rows is None else rows.unionByName(own)
+    # One bit per source: a number is held and shuffled more cheaply than a set of names.
+    held = F.array_compact(F.array(*[F.when(F.col("held").bitwiseAND(1 << place) != 0, name)
+                                     for place, name in enumerate(sources)]))
+    # Dealt out once for both counting and storing by day.
+    rows = rows.withColumns({"day": F.to_date(S.TS), "part": F.pmod(F.xxhash64(*S.DETECTION_COLUMNS), F.lit(DAY_PARTS))})
+    return (rows.repartition("day", "part").groupBy("day", "part", *S.DETECTION_COLUMNS).agg(
+                F.count("*").alias("copies"), F.bit_or("source").alias("held"))
+            .select(*S.DETECTION_COLUMNS, "copies", F.array_sort(held).alias("sources")))
+
+
 def consolidate(spark: SparkSession, detections: DataFrame, export: DataFrame, feed: DataFrame, folder: str) -> History:
     """Write the history of the three sources below folder; a repeated run leaves the same tables."""
     validated, checked = validate_export(export), validate_feed(feed)
     sources = {"detections": detections, "detection_export": accepted_rows(validated),
                "gateway_feed": typed_feed(checked.where(F.col(REASON).isNull()))}
-    rows = None
-    for name, found in sources.items():
-        own = found.select(*S.DETECTION_COLUMNS).withColumns({c: plain_id(c) for c in (S.TRANSMITTER, S.RECEIVER)})
-        own = own.withColumn("source", F.lit(name))
-        rows = own if rows is None else rows.unionByName(own)
-    once = rows.groupBy(*S.DETECTION_COLUMNS).agg(
-        F.count("*").alias("copies"), F.array_sort(F.collect_set("source")).alias("sources"))
+    once = each_once(sources)
     history = DayTable(spark, f"{folder}/history", HISTORY)
-    history.write(once, "overwrite")
+    history.write(once, "overwrite", by_day=True)
     for name, left_out in (("detection_export", rejected_rows(validated)),
                            ("gateway_feed", checked.where(F.col(REASON).isNotNull()))):
         left_out.withColumn("source", F.lit(name)).write.mode("overwrite").parquet(f"{folder}/set_aside/{name}")

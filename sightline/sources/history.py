@@ -23,14 +23,15 @@ class DayTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = S.DETECTIONS):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def write(self, rows: DataFrame, mode: str = "append") -> None:
+    def write(self, rows: DataFrame, mode: str = "append", by_day: bool = False) -> None:
         """Add rows, or put them in place of all former ones with mode ``overwrite``.
 
         Rows are dealt out by day, so a task writes files for a few days only;
-        adaptive execution shares a day with many rows among tasks.
+        adaptive execution shares a day with many rows among tasks.  Rows that lie
+        together by day already (``by_day``) are written as they are.
         """
         dated = rows.select(*self.schema.names, F.to_date(S.TS).alias(DAY))
-        (dated.hint("rebalance", DAY).write.mode(mode).option("partitionOverwriteMode", "static")
+        ((dated if by_day else dated.hint("rebalance", DAY)).write.mode(mode).option("partitionOverwriteMode", "static")
          .partitionBy(DAY).parquet(self.path))
 
     def _dated(self) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from sightline import schema as S
 from sightline.operators.enrich import attach_metrics
+from sightline.plans.consolidate import each_once
 
 
 def _rows(spark):
@@ -22,3 +23,9 @@ def test_metrics_are_attached_without_sorting_detections(spark):
     found = attach_metrics(_rows(spark))
     assert "ShuffledHashJoin" in _plan(found) and "Sort " not in _plan(found)
     assert sorted(r[S.NB_COUNTS] for r in found.collect()) == [2, 2, 2]
+
+
+def test_sources_are_gathered_without_sets(spark):
+    found = each_once({"feed": _rows(spark), "export": _rows(spark).limit(2)})
+    assert "ObjectHashAggregate" not in _plan(found) and "HashAggregate" not in _plan(found).split("Exchange")[-1]
+    assert sorted((r.copies, r.sources) for r in found.collect()) == [(1, ["feed"]), (4, ["export", "feed"])]
