@@ -39,8 +39,12 @@ def address_digits(rows: DataFrame) -> DataFrame:
 
 
 def occurrences(rows: DataFrame) -> DataFrame:
-    """Each distinct detection (all five columns, nulls equal) with its number of copies."""
-    return rows.groupBy(*S.DETECTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Each distinct detection (all five columns, nulls equal) with its number of copies.
+
+    Nearly all detections differ, so counting before the shuffle would only hold
+    a whole input split in memory; rows are dealt out first.
+    """
+    return rows.repartition(*S.DETECTION_COLUMNS).groupBy(*S.DETECTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def repeated_detections(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from sightline import schema as S
 from sightline.operators.enrich import attach_metrics
+from sightline.operators.profile import repeated_detections
 from sightline.plans.consolidate import each_once
 
 
@@ -25,6 +26,12 @@ def test_metrics_are_attached_without_sorting_detections(spark):
     assert sorted(r[S.NB_COUNTS] for r in found.collect()) == [2, 2, 2]
 
 
+def test_repeats_are_counted_after_dealing_out(spark):
+    found = repeated_detections(_rows(spark))
+    assert "HashAggregate" not in _plan(found).split("Exchange")[-1]
+    assert [tuple(r)[:2] + (r.copies,) for r in found.collect()] == [("a2", 1, 2)]
+
+
 def test_sources_are_gathered_without_sets(spark):
     found = each_once({"feed": _rows(spark), "export": _rows(spark).limit(2)})
     assert "ObjectHashAggregate" not in _plan(found) and "HashAggregate" not in _plan(found).split("Exchange")[-1]
