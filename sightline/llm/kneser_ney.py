@@ -60,6 +60,35 @@ def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The places of unsigned 64-bit keys in ascending order, several times quicker than ``np.argsort``.
+
+    Plain numbers sort fastest, so each place takes the low bits of its key;
+    what that leaves out of order is little and is sorted afterwards.
+    """
+    if not len(keys):
+        return np.zeros(0, dtype=np.int64)
+    low, unused = np.uint64(len(keys).bit_length()), np.uint64(64 - int(keys.max()).bit_length())
+    mixed = (keys << unused >> low << low) | np.arange(len(keys), dtype=np.uint64)
+    mixed.sort()
+    order = (mixed & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+    return order
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit keys in order, and the place of each key among them."""
+    order = _order(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    place = np.empty(len(keys), dtype=np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], place
+
+
 @dataclass(frozen=True)
 class Discounts:
     """What is taken off counts of 1, of 2, and of 3 and more."""
@@ -78,7 +107,7 @@ class Discounts:
         return cls(*(min(max(d, 0.05), k - 0.05) for k, d in enumerate(found, 1)))
 
     def of_counts(self, counts: np.ndarray) -> np.ndarray:
-        return np.select([counts == 0, counts == 1, counts == 2], [0.0, self.one, self.two], self.more)
+        return np.array([0.0, self.one, self.two, self.more])[np.minimum(counts, 3)]
 
 
 def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
@@ -232,7 +261,7 @@ class Model:
 
         ``hashes`` holds whole texts one after the other, each with its end mark.
         """
-        distinct, place = np.unique(hashes.view(np.uint64), return_inverse=True)
+        distinct, place = _distinct(hashes.view(np.uint64))
         numbers = self.index.numbers(distinct)
         count, begun, once, twice, often, follows = self._facts(numbers).T
         base = np.log10((count + 1) / (self.tokens + self.words + 1))
@@ -244,13 +273,13 @@ class Model:
         first, second = _two_before(place, end)
         known = np.flatnonzero((numbers[second] >= 0) & (numbers[place] >= 0))
         keys = pair_keys(numbers[second[known]], numbers[place[known]])
-        order = np.argsort(keys)
+        order = _order(keys)
         pair = np.zeros(len(place), dtype=np.int64)
         pair[known[order]] = self._pair_counts(keys[order])
         chance = (pair - d.of_counts(pair)) / np.maximum(begun[second], 1) + freed[second] * lower[place]
         known = np.flatnonzero((second != end) & (numbers[first] >= 0) & (numbers[second] >= 0))
         keys = pair_keys(numbers[first[known]], numbers[second[known]])
-        order = np.argsort(keys)
+        order = _order(keys)
         known = known[order]
         direct, left = self._triples(keys[order], numbers[place[known]])
         chance[known] = direct + left * chance[known]
@@ -288,7 +317,7 @@ def _unpacked(packed: pa.Buffer) -> np.ndarray:
 def _packed_keys(keys: np.ndarray) -> tuple[np.ndarray, bytes]:
     """The order of pair keys by word numbers, in which they are close together, and the keys in that order."""
     pairs = keys * np.uint64(UNDO)
-    order = np.argsort(pairs)
+    order = _order(pairs)
     return order, _packed(np.diff(pairs[order], prepend=np.uint64(0)))
 
 
@@ -306,9 +335,28 @@ def _whole_texts(tokens: pa.ListArray) -> Iterator[tuple[int, int, np.ndarray]]:
         start = stop
 
 
-def _add_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct token hashes of this task's texts with their counts, a few million tokens at a time."""
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, counts = _sums(np.concatenate(held).view(np.uint64))
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts.view(np.int64))],
+                                          ["hash", "count"])
+
+    held, size = [], 0
+    for batch in batches:
+        for _, _, hashes in _whole_texts(batch.column(0)):
+            held.append(hashes)
+            size += len(hashes)
+            if size >= 4 * CHUNK:
+                yield counted(held)
+                held, size = [], 0
+    if held:
+        yield counted(held)
+
+
+def _add_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Distinct triples in order: contexts, how many triples each begins, their words and counts."""
-    distinct, place = np.unique(contexts, return_inverse=True)
+    distinct, place = _distinct(contexts)
     keys, counts = _sums(place.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64), counts)
     sizes = np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=len(distinct))
     return distinct, sizes, keys.astype(np.uint32), counts
@@ -320,7 +368,7 @@ def _count_triples(index: WordIndex, parts: int):
         held, size = [], 0
         for batch in batches:
             for _, _, hashes in _whole_texts(batch.column(0)):
-                distinct, place = np.unique(hashes.view(np.uint64), return_inverse=True)
+                distinct, place = _distinct(hashes.view(np.uint64))
                 numbers = index.numbers(distinct)[place]
                 held.append((pair_keys(*_two_before(numbers, numbers[-1])), numbers))  # every text ends with the end mark
                 size += len(numbers)
@@ -332,7 +380,7 @@ def _count_triples(index: WordIndex, parts: int):
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         contexts, words = (np.concatenate(x) for x in zip(*held))
-        contexts, sizes, words, counts = _add_up(contexts, words, np.ones(len(words), np.uint64))
+        contexts, sizes, words, counts = _add_up(contexts, words)
         starts = np.concatenate([[0], np.cumsum(sizes)])
         rows = []
         for part, own in _by_part(contexts, parts):
@@ -396,11 +444,13 @@ def _count_words_before(end: int, parts: int):
     return count
 
 
-def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, each with the sum of its counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
+def _sums(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with the sum of its counts, or with how often it occurs."""
+    order = None if counts is None else _order(keys)
+    keys = np.sort(keys) if order is None else keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    if order is None:
+        return keys[starts], np.diff(starts, append=len(keys)).astype(np.uint64)
     return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.uint64)
 
 
@@ -452,7 +502,8 @@ def _number_words(documents: DataFrame) -> tuple[DataFrame, list[int]]:
 
     Ids follow the unsigned order of the hashes.
     """
-    words = staged(documents.select(F.explode("tokens").alias("hash")).groupBy("hash").count(), "words")
+    words = staged(documents.mapInArrow(_count_words, "hash long, count long")
+                   .groupBy("hash").agg(F.sum("count").alias("count")), "words")
     parts = max(1, -(-words.count() // PART))
     high = F.shiftrightunsigned("hash", 32)
     words = words.withColumn("part", F.shiftright(high * parts, 32).cast("int"))

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -356,3 +357,24 @@ def test_pipeline_merges_near_duplicates_only(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
     assert Counter(map(tuple, kept)) == Counter([(None, ash), (None, birch), (2, cedar), (4, elm), (7, fir)])
+
+
+@pytest.mark.parametrize("largest", [0, 1, 300, 2**40, 2**64 - 1])
+def test_keys_are_ordered_and_counted_without_losing_any(largest):
+    random = np.random.default_rng(5)
+    keys = random.integers(0, largest, 5000, dtype=np.uint64, endpoint=True)
+    # Neighbours that differ in their last bits only.
+    keys = np.concatenate([keys, keys[:2000] ^ np.uint64(1), np.full(100, largest, np.uint64)])
+    assert (keys[kneser_ney._order(keys)] == np.sort(keys)).all()
+    distinct, place = np.unique(keys, return_inverse=True)
+    found = kneser_ney._distinct(keys)
+    assert (found[0] == distinct).all() and (found[1] == place).all()
+    assert (kneser_ney._sums(keys)[1] == np.bincount(place)).all()
+
+
+def test_words_are_counted_before_they_leave_a_task():
+    # Made-up token hashes; 0 ends a text.
+    texts = pa.array([[5, -3, 5, 0], [0], [5, 0]], pa.list_(pa.int64()))
+    counted = list(kneser_ney._count_words(iter([pa.RecordBatch.from_arrays([texts], ["tokens"])] * 2)))
+    assert {r["hash"]: r["count"] for b in counted for r in b.to_pylist()} == {5: 6, -3: 2, 0: 6}
+    assert sum(b.num_rows for b in counted) == 3
