@@ -25,17 +25,18 @@ to 1. Null and empty texts have the end mark only.
 
 from __future__ import annotations
 
+import hashlib
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.files import map_array, write_array
-from sightline.llm.text import brief_shuffles, free_name, lower_ascii, split_words, staged
+from sightline.llm.text import brief_shuffles, free_name, staged
 from sightline.session import new_run_folder
 
 #: Stands for the end of a text among the word hashes.
@@ -47,12 +48,81 @@ UNDO = pow(SPREAD, -1, 2**64)
 PART = 2_000_000
 #: Tokens that a task looks at together.
 CHUNK = 1_000_000
+#: Bytes of text that hold about as many tokens.
+CHUNK_BYTES = 6 * CHUNK
+#: Puts A-Z in lower case and turns white space into spaces. UTF-8 has these bytes in no other character.
+PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t\n\v\f\r", string.ascii_lowercase.encode() + b" " * 5)
+#: By how many bytes of a word are left: what to keep of the next eight.
+KEEP = np.array([2 ** (8 * n) - 1 for n in range(9)], dtype=np.uint64)
+#: Words with more bytes are hashed one by one.
+LONG_WORD = 64
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Spreads every bit of 64-bit numbers over all bits, in place; different numbers stay different."""
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        x ^= x >> np.uint64(33)
+        x *= np.uint64(factor)
+    x ^= x >> np.uint64(33)
+    return x
+
+
+def _hash_words(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, eight bytes at a time. The text goes on for eight bytes after the last word."""
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    hashes = _mix(sizes.astype(np.uint64) * np.uint64(SPREAD) ^ eights[starts] & KEEP[np.minimum(sizes, 8)])
+    left, done = np.flatnonzero((sizes > 8) & (sizes <= LONG_WORD)), 8
+    while len(left):
+        hashes[left] = _mix(hashes[left] ^ eights[starts[left] + done] & KEEP[np.minimum(sizes[left] - done, 8)])
+        done += 8
+        left = left[sizes[left] > done]
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        word = text[starts[i]:starts[i] + sizes[i]]
+        hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    return hashes
+
+
+def _token_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Token hashes of whole texts, some megabytes at a time, and where each text's tokens start."""
+    texts = texts.cast(pa.large_binary())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    row = 0
+    while row < len(texts):
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, side="right")) - 1)
+        ends = bounds[row:stop + 1] - bounds[row]
+        text = texts.buffers()[2][bounds[row]:bounds[stop]].to_pybytes().translate(PLAIN) + b" " * 8
+        # A word starts or ends where letters meet a space or the next text.
+        letters = np.frombuffer(text, np.uint8) != ord(" ")
+        first = letters.copy()
+        first[1:] &= ~letters[:-1]
+        first[ends] = letters[ends]
+        last = letters[:-1] & ~letters[1:]
+        inner = ends[ends > 0] - 1
+        last[inner] = letters[inner]
+        starts = np.flatnonzero(first)
+        words = np.searchsorted(starts, ends)
+        hashes = np.full(len(starts) + stop - row, END, dtype=np.uint64)
+        hashes[np.arange(len(starts)) + np.repeat(np.arange(stop - row), np.diff(words))] = _hash_words(
+            text, starts, np.flatnonzero(last) + 1 - starts)
+        yield hashes, words[:-1] + np.arange(stop - row)
+        row = stop
+
+
+def _text(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit("")).alias("text")
 
 
 def tokens(text: Column) -> Column:
     """The hashes of a text's tokens: its words, then the end mark."""
-    words = split_words(lower_ascii(F.coalesce(text, F.lit(""))))
-    return F.concat(F.transform(words, lambda w: F.xxhash64(w)), F.array(F.lit(END).cast("long")))
+    @F.arrow_udf("array<long>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        found = []
+        for hashes, starts in _token_hashes(texts):
+            found.append(pa.ListArray.from_arrays(
+                pa.array(np.append(starts, len(hashes)), pa.int32()), pa.array(hashes.view(np.int64))))
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
+
+    return hashed(F.coalesce(text, F.lit("")))
 
 
 def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -132,14 +202,17 @@ def _search_ranges(known: np.ndarray, low: np.ndarray, high: np.ndarray, wanted:
 
     Each range, from ``low`` to before ``high``, is sorted in itself and not empty.
     """
-    ends, low, high = high, low.copy(), high.copy()
-    left = np.arange(len(wanted))
+    at = low.copy()
+    # Most ranges hold one value and need no search; the others halve until one is left.
+    left = np.flatnonzero(high - low > 1)
+    low, high, own = low[left], high[left], wanted[left]
     while len(left):
-        middle = (low[left] + high[left]) // 2
-        below = known[middle] < wanted[left]
-        low[left[below]], high[left[~below]] = middle[below] + 1, middle[~below]
-        left = left[low[left] < high[left]]
-    at = np.minimum(low, ends - 1)
+        middle = (low + high) // 2
+        beyond = known[middle] > own
+        low, high = np.where(beyond, low, middle), np.where(beyond, middle, high)
+        more = high - low > 1
+        at[left[~more]] = low[~more]
+        left, low, high, own = left[more], low[more], high[more], own[more]
     return at, known[at] == wanted
 
 
@@ -325,26 +398,16 @@ def _unpacked_keys(packed: pa.Buffer) -> np.ndarray:
     return np.cumsum(_unpacked(packed), dtype=np.uint64) * np.uint64(SPREAD)
 
 
-def _whole_texts(tokens: pa.ListArray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Row range and token hashes of whole texts, about CHUNK tokens at a time."""
-    bounds, values = tokens.offsets.to_numpy(), tokens.values.to_numpy()
-    start = 0
-    while start < len(tokens):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + CHUNK, side="right")) - 1)
-        yield start, stop, values[bounds[start]:bounds[stop]]
-        start = stop
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct token hashes of this task's texts with their counts, a few million tokens at a time."""
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = _sums(np.concatenate(held).view(np.uint64))
+        hashes, counts = _sums(np.concatenate(held))
         return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts.view(np.int64))],
                                           ["hash", "count"])
 
     held, size = [], 0
     for batch in batches:
-        for _, _, hashes in _whole_texts(batch.column(0)):
+        for hashes, _ in _token_hashes(batch.column(0)):
             held.append(hashes)
             size += len(hashes)
             if size >= 4 * CHUNK:
@@ -367,8 +430,8 @@ def _count_triples(index: WordIndex, parts: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for _, _, hashes in _whole_texts(batch.column(0)):
-                distinct, place = _distinct(hashes.view(np.uint64))
+            for hashes, _ in _token_hashes(batch.column(0)):
+                distinct, place = _distinct(hashes)
                 numbers = index.numbers(distinct)[place]
                 held.append((pair_keys(*_two_before(numbers, numbers[-1])), numbers))  # every text ends with the end mark
                 size += len(numbers)
@@ -525,7 +588,7 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
 def _learn(texts: DataFrame, text: str) -> Model:
     spark = texts.sparkSession
     folder = new_run_folder(spark, "kneser-ney")
-    documents = texts.select(tokens(F.col(text)).alias("tokens"))
+    documents = texts.select(_text(text))
     words, firsts = _number_words(documents)
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
@@ -579,19 +642,18 @@ def score_texts(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     words with add-one smoothing and by the model. perplexity is the model's,
     per token. Input columns with those names are replaced.
     """
-    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
-    def score(rows: pd.Series) -> pd.DataFrame:
-        lists = pa.array(rows, pa.list_(pa.int64()))
-        found = []
-        for start, stop, hashes in _whole_texts(lists):
-            starts = lists.offsets.to_numpy()[start:stop] - lists.offsets[start].as_py()
+    @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
+    def score(texts: pa.Array) -> pa.Array:
+        found = [np.zeros((4, 0))]
+        for hashes, starts in _token_hashes(texts):
             found.append(np.stack([np.add.reduceat(x.astype(np.float64), starts)
-                                   for x in (np.ones(len(hashes)), *model.score(hashes))], axis=1))
-        sums = np.concatenate(found) if found else np.zeros((0, 4))
-        return pd.DataFrame({"n_tokens": sums[:, 0].astype(np.int64), "n_known": sums[:, 1].astype(np.int64),
-                             "base_score": sums[:, 2], "score": sums[:, 3]})
+                                   for x in (np.ones(len(hashes)), *model.score(hashes))]))
+        n_tokens, n_known, base_score, score = np.concatenate(found, axis=1)
+        return pa.StructArray.from_arrays(
+            [pa.array(x) for x in (n_tokens.astype(np.int64), n_known.astype(np.int64), base_score, score)],
+            ["n_tokens", "n_known", "base_score", "score"])
 
     scores = free_name(df, "scores")
-    rows = df.withColumn(scores, score(tokens(F.col(text))))
+    rows = df.withColumn(scores, score(_text(text)))
     rows = rows.withColumns({c: F.col(scores)[c] for c in ("n_tokens", "n_known", "base_score", "score")})
     return rows.drop(scores).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

@@ -193,6 +193,22 @@ def test_language_model_matches_a_plain_version_of_three_words(spark):
         assert sum(chance(*context, w) for w in [*words, "new"]) == pytest.approx(1)
 
 
+def test_model_hashes_every_word_of_every_text(monkeypatch):
+    # Invented words: of all lengths, some alike but for the last byte, some beginning alike, some with zero bytes.
+    known = [x * n + end for n in (1, 7, 8, 9, 16, 63, 64, 65, 200) for x in "aé" for end in ("", "b", "c", "\0")]
+    texts = ["", None, " ", "One\ttwo", "one\x0btwo\n", "É\u00a0é É", "two", "", *known, " ".join(known), ""]
+    want = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""] for t in texts]
+    array = pa.array(["cut off", *texts], pa.string()).slice(1)
+    for size in (1, 50, kneser_ney.CHUNK_BYTES):
+        monkeypatch.setattr(kneser_ney, "CHUNK_BYTES", size)
+        found = [part.tolist() for hashes, starts in kneser_ney._token_hashes(array)
+                 for part in np.split(hashes, starts[1:])]
+        assert [len(x) for x in found] == [len(x) for x in want]
+        pairs = {(word, value) for x, y in zip(want, found) for word, value in zip(x, y)}
+        assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
+        assert ("", kneser_ney.END) in pairs
+
+
 def test_quality_classifier_on_held_out_rows(spark):
     draw = np.random.default_rng(3)
     vocabulary = [f"w{i}" for i in range(400)]
