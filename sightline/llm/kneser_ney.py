@@ -82,6 +82,25 @@ def _hash_words(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return hashes
 
 
+def _hash_texts(text: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token hashes of texts that stand one after the other, and where each text's tokens start."""
+    text = text.translate(PLAIN) + b" " * 8
+    # A word starts or ends where letters meet a space or the next text.
+    letters = np.frombuffer(text, np.uint8) != ord(" ")
+    first = letters.copy()
+    first[1:] &= ~letters[:-1]
+    first[bounds] = letters[bounds]
+    last = letters[:-1] & ~letters[1:]
+    inner = bounds[bounds > 0] - 1
+    last[inner] = letters[inner]
+    starts = np.flatnonzero(first)
+    words, texts = np.searchsorted(starts, bounds), np.arange(len(bounds) - 1)
+    hashes = np.full(len(starts) + len(texts), END, dtype=np.uint64)
+    hashes[np.arange(len(starts)) + np.repeat(texts, np.diff(words))] = _hash_words(
+        text, starts, np.flatnonzero(last) + 1 - starts)
+    return hashes, words[:-1] + texts
+
+
 def _token_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token hashes of whole texts, some megabytes at a time, and where each text's tokens start."""
     texts = texts.cast(pa.large_binary())
@@ -89,22 +108,7 @@ def _token_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, side="right")) - 1)
-        ends = bounds[row:stop + 1] - bounds[row]
-        text = texts.buffers()[2][bounds[row]:bounds[stop]].to_pybytes().translate(PLAIN) + b" " * 8
-        # A word starts or ends where letters meet a space or the next text.
-        letters = np.frombuffer(text, np.uint8) != ord(" ")
-        first = letters.copy()
-        first[1:] &= ~letters[:-1]
-        first[ends] = letters[ends]
-        last = letters[:-1] & ~letters[1:]
-        inner = ends[ends > 0] - 1
-        last[inner] = letters[inner]
-        starts = np.flatnonzero(first)
-        words = np.searchsorted(starts, ends)
-        hashes = np.full(len(starts) + stop - row, END, dtype=np.uint64)
-        hashes[np.arange(len(starts)) + np.repeat(np.arange(stop - row), np.diff(words))] = _hash_words(
-            text, starts, np.flatnonzero(last) + 1 - starts)
-        yield hashes, words[:-1] + np.arange(stop - row)
+        yield _hash_texts(texts.buffers()[2][bounds[row]:bounds[stop]].to_pybytes(), bounds[row:stop + 1] - bounds[row])
         row = stop
 
 
@@ -401,7 +405,9 @@ def _unpacked_keys(packed: pa.Buffer) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct token hashes of this task's texts with their counts, a few million tokens at a time."""
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = _sums(np.concatenate(held))
+        hashes = np.concatenate(held)
+        held.clear()
+        hashes, counts = _sums(hashes)
         return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts.view(np.int64))],
                                           ["hash", "count"])
 
@@ -433,7 +439,8 @@ def _count_triples(index: WordIndex, parts: int):
             for hashes, _ in _token_hashes(batch.column(0)):
                 distinct, place = _distinct(hashes)
                 numbers = index.numbers(distinct)[place]
-                held.append((pair_keys(*_two_before(numbers, numbers[-1])), numbers))  # every text ends with the end mark
+                # Every text ends with the end mark. Word numbers fit 32 bits.
+                held.append((pair_keys(*_two_before(numbers, numbers[-1])), numbers.astype(np.uint32)))
                 size += len(numbers)
                 if size >= 4 * CHUNK:
                     yield packed(held)
@@ -443,6 +450,7 @@ def _count_triples(index: WordIndex, parts: int):
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         contexts, words = (np.concatenate(x) for x in zip(*held))
+        held.clear()
         contexts, sizes, words, counts = _add_up(contexts, words)
         starts = np.concatenate([[0], np.cumsum(sizes)])
         rows = []
